@@ -11,7 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from observa.plans import classification, labor
+from observa.plans import classification, labor, revenue
 from observa.session import new_run_folder
 from observa.sources.delimited import read_snapshot, write_snapshot
 from observa.sources.tables import read_table
@@ -223,3 +223,65 @@ def dimension_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classification.dimension_key_check(
         t("municipalities"), t("occupations"), t("movement_types"), t("tourism_activities"), t("activity_outline")
     )
+
+
+# --- tax revenue workbooks --------------------------------------------------------------------
+
+
+def _rows(spark: SparkSession, d: str) -> DataFrame:
+    return read_table(spark, d, "workbook_rows")
+
+
+def revenue_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.revenue_by_activity(_rows(spark, tables_dir), _hierarchy(spark, tables_dir))
+
+
+def revenue_by_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.revenue_by_municipality(_rows(spark, tables_dir), read_table(spark, tables_dir, "municipalities"))
+
+
+def revenue_by_tax(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.revenue_by_tax(_rows(spark, tables_dir))
+
+
+def tax_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.tax_share_by_month(_rows(spark, tables_dir))
+
+
+def revenue_report_totals_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.revenue_report_totals_check(_rows(spark, tables_dir), _hierarchy(spark, tables_dir))
+
+
+def revenue_by_region_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.revenue_by_region_month(revenue_by_municipality(spark, tables_dir))
+
+
+def tourism_revenue_by_activity_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.tourism_revenue_by_activity_month(
+        revenue_by_activity(spark, tables_dir), read_table(spark, tables_dir, "tourism_activities")
+    )
+
+
+def top_municipalities_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.top_municipalities_by_revenue(revenue_by_municipality(spark, tables_dir))
+
+
+def revenue_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.revenue_year_over_year(revenue_by_municipality(spark, tables_dir))
+
+
+def revenue_unmatched_municipalities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.revenue_unmatched_municipalities(revenue_by_municipality(spark, tables_dir))
+
+
+def tourism_revenue_and_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tourism revenue beside the tourism net job balance, per activity and month."""
+    from pyspark.sql import functions as F
+
+    rev = tourism_revenue_by_activity_month(spark, tables_dir).select(
+        "atividade", F.col("data").try_cast("int").alias("mes"), "valor_total", "contribuintes"
+    )
+    jobs_ = tourism_jobs_by_activity_month(spark, tables_dir).select(
+        "atividade", F.col("competenciamov").alias("mes"), "saldo"
+    )
+    return rev.join(jobs_, ["atividade", "mes"], "full").select("atividade", "mes", "valor_total", "contribuintes", "saldo")
