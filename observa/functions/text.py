@@ -42,9 +42,20 @@ def title_case(text: Column | str, words: Mapping[str, str] | None = None) -> Co
     return _map_runs(t, _title_run)
 
 
+# Word runs (letters, digits, underscore) and the runs between them.
+_WORD_RUNS = r"([\p{L}\p{N}_]+|[^\p{L}\p{N}_]+)"
+
+
 def recase_words(text: Column | str, words: Mapping[str, str]) -> Column:
-    """Replace whole words (maximal letter runs) by the mapping; other text is unchanged."""
-    return _map_runs(_col(text), lambda r: _word_case(r, words))
+    """Replace whole words by the mapping; other text is unchanged.
+
+    A word is a maximal run of letters, digits and underscores, so ``De`` is replaced in
+    ``Casa De Pedra`` but not inside ``Dedo`` or ``De2``.
+    """
+    t = _col(text)
+    return F.array_join(
+        F.transform(F.regexp_extract_all(t, F.lit(_WORD_RUNS), 1), lambda r: _word_case(r, words)), ""
+    )
 
 
 def sentence_case(text: Column | str) -> Column:

@@ -11,7 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from observa.plans import classification, labor, revenue
+from observa.plans import classification, labor, registry, revenue
 from observa.session import new_run_folder
 from observa.sources.delimited import read_snapshot, write_snapshot
 from observa.sources.tables import read_table
@@ -285,3 +285,39 @@ def tourism_revenue_and_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
         "atividade", F.col("competenciamov").alias("mes"), "saldo"
     )
     return rev.join(jobs_, ["atividade", "mes"], "full").select("atividade", "mes", "valor_total", "contribuintes", "saldo")
+
+
+# --- provider registry ------------------------------------------------------------------------
+
+
+def provider_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return registry.provider_registry(
+        read_table(spark, tables_dir, "providers"), read_table(spark, tables_dir, "municipalities")
+    )
+
+
+def provider_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return registry.provider_unmatched(
+        read_table(spark, tables_dir, "providers"), read_table(spark, tables_dir, "municipalities")
+    )
+
+
+def provider_counts_by_region_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return registry.provider_counts_by_region_category(provider_registry(spark, tables_dir))
+
+
+def provider_duplicate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return registry.provider_duplicate_listings(provider_registry(spark, tables_dir))
+
+
+def provider_status_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return registry.provider_status_by_category(read_table(spark, tables_dir, "providers"))
+
+
+def providers_and_jobs_by_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return registry.providers_and_jobs_by_municipality(
+        provider_registry(spark, tables_dir),
+        read_table(spark, tables_dir, "municipalities"),
+        _ledger(spark, tables_dir),
+        read_table(spark, tables_dir, "tourism_activities"),
+    )
