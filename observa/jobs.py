@@ -11,7 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from observa.plans import classification, labor, registry, revenue
+from observa.plans import classification, labor, registry, revenue, services, wellbeing
 from observa.session import new_run_folder
 from observa.sources.delimited import read_snapshot, write_snapshot
 from observa.sources.tables import read_table
@@ -321,3 +321,36 @@ def providers_and_jobs_by_municipality(spark: SparkSession, tables_dir: str) ->
         _ledger(spark, tables_dir),
         read_table(spark, tables_dir, "tourism_activities"),
     )
+
+
+# --- well-being indicators and services survey -------------------------------------------------
+
+
+def wellbeing_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wellbeing.wellbeing_by_region(
+        read_table(spark, tables_dir, "indicators"), read_table(spark, tables_dir, "municipalities")
+    )
+
+
+def wellbeing_region_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wellbeing.wellbeing_region_summary(wellbeing_by_region(spark, tables_dir))
+
+
+def wellbeing_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wellbeing.wellbeing_change(read_table(spark, tables_dir, "indicators"))
+
+
+def services_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return services.services_series(read_table(spark, tables_dir, "series_responses"))
+
+
+def services_index_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return services.services_index_yoy(services_series(spark, tables_dir))
+
+
+def services_state_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return services.services_state_ranking(services_series(spark, tables_dir))
+
+
+def services_series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return services.services_series_gaps(services_series(spark, tables_dir))
