@@ -354,3 +354,7 @@ def services_state_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def services_series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return services.services_series_gaps(services_series(spark, tables_dir))
+
+
+def provider_contact_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return registry.provider_contact_components(read_table(spark, tables_dir, "providers"))

@@ -152,3 +152,35 @@ def providers_and_jobs_by_municipality(
             F.coalesce("_saldo", F.lit(0)).cast("long").alias("saldo_turismo"),
         )
     )
+
+
+def contact_memberships(providers: DataFrame) -> DataFrame:
+    """(node, key) pairs: each registry row with its normalised phone and e-mail keys.
+
+    A phone key is the digits of the phone (at least 8); an e-mail key is the trimmed,
+    lower-cased address. Keys held by a single row link nothing and are dropped here.
+    """
+    rows = registry_rows(providers)
+    node = F.struct("source_file", "row_no").alias("node")
+    digits = F.regexp_replace("telefone_comercial", r"[^0-9]", "")
+    email = F.lower(F.trim("email_comercial"))
+    phones = rows.select(node, F.when(F.length(digits) >= 8, F.concat(F.lit("tel:"), digits)).alias("key"))
+    emails = rows.select(node, F.when(email != "", F.concat(F.lit("mail:"), email)).alias("key"))
+    keys = phones.unionByName(emails).filter(F.col("key").isNotNull()).distinct()
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("_nodes")).filter(F.col("_nodes") >= 2).select("key")
+    return keys.join(shared, "key", "left_semi")
+
+
+def provider_contact_components(providers: DataFrame) -> DataFrame:
+    """Registry rows grouped into businesses through shared phones or e-mails, transitively."""
+    from observa.operators.graph import connected_components
+
+    comps = connected_components(contact_memberships(providers), "node", "key")
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("tamanho"))
+    return comps.join(sizes, "component").select(
+        F.col("node.source_file").alias("source_file"),
+        F.col("node.row_no").alias("row_no"),
+        F.col("component.source_file").alias("grupo_source_file"),
+        F.col("component.row_no").alias("grupo_row_no"),
+        "tamanho",
+    )
