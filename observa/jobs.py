@@ -358,3 +358,29 @@ def services_series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def provider_contact_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.provider_contact_components(read_table(spark, tables_dir, "providers"))
+
+
+# --- streaming ---------------------------------------------------------------------------------
+
+
+def movement_balance_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly balance per municipality kept by a stream over the movement table's file."""
+    from observa.streaming import movements as streams
+
+    return streams.movement_balance_stream(
+        spark, tables_dir, new_run_folder(spark, "movement_balance_stream"), file_pattern="movements.parquet"
+    )
+
+
+def ledger_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger built by streaming ingest of the movement table's file (quarantine alongside)."""
+    from observa.streaming import movements as streams
+
+    ledger = streams.ledger_stream_ingest(
+        spark,
+        tables_dir,
+        read_table(spark, tables_dir, "municipalities"),
+        new_run_folder(spark, "ledger_stream_ingest"),
+        file_pattern="movements.parquet",
+    )
+    return ledger.select("source_file", "line_no", "tipo", "competenciamov", "municipio", "saldomovimentacao", "tipomovimentacao")

@@ -437,3 +437,11 @@ WITH keys AS (
 SELECT chave, valor, CASE WHEN valor IS NULL THEN 'nulo' ELSE 'repetido' END AS problema, COUNT(*) AS linhas
 FROM keys GROUP BY chave, valor HAVING valor IS NULL OR COUNT(*) >= 2
 """
+
+MOVEMENT_BALANCE_STREAM_SQL = MONTHLY_BALANCE_CTE + """
+SELECT competenciamov, municipio, admissoes, desligamentos, saldo, linhas FROM monthly
+"""
+
+LEDGER_COMPACT_SQL = LEDGER_CTE + """
+SELECT source_file, line_no, tipo, competenciamov, municipio, saldomovimentacao, tipomovimentacao FROM ledger
+"""
