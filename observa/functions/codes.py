@@ -16,13 +16,15 @@ def _col(c: Column | str) -> Column:
 
 def file_name(path: Column | str) -> Column:
     """Last component of a path (after the final ``/`` or ``\\``)."""
-    return F.regexp_extract(_col(path), r"([^/\\]*)$", 1)
+    return F.substring_index(F.substring_index(_col(path), "/", -1), "\\", -1)
 
 
 def file_stem(path: Column | str, extension: str = ".csv") -> Column:
     """File name without its folder and the given extension (compared case-insensitively)."""
     name = file_name(path)
-    return F.regexp_replace(name, "(?i)" + extension.replace(".", r"\.") + "$", "")
+    n = len(extension)
+    has_ext = F.lower(F.substring(name, -n, n)) == extension.lower()
+    return F.when(has_ext, F.substring(name, F.lit(1), F.length(name) - n)).otherwise(name)
 
 
 def is_lock_file(path: Column | str) -> Column:
@@ -30,15 +32,19 @@ def is_lock_file(path: Column | str) -> Column:
     return file_name(path).startswith("~")
 
 
+def _tag_match(path: Column | str, tags: Iterable[str], group: int) -> Column:
+    # Leftmost occurrence of a tag, with the six digits that may directly follow it.
+    return F.regexp_extract(file_name(path), "(" + "|".join(tags) + r")(\d{6})?", group)
+
+
 def movement_tag(path: Column | str, tags: Iterable[str] = domain.MOVEMENT_TAGS) -> Column:
     """The first of the tags (MOV, FOR, EXC) in the file name, one tag per file.
 
     Lock files (``~`` prefix) and names holding none of the tags give null, so their lines are
     left out of the ledger.
     """
-    name = file_name(path)
-    token = F.regexp_extract(name, "(" + "|".join(tags) + ")", 1)
-    return F.when(~name.startswith("~") & (token != ""), token)
+    token = _tag_match(path, tags, 1)
+    return F.when(~is_lock_file(path) & (token != ""), token)
 
 
 def file_month(path: Column | str, tags: Iterable[str] = domain.MOVEMENT_TAGS) -> Column:
@@ -46,10 +52,8 @@ def file_month(path: Column | str, tags: Iterable[str] = domain.MOVEMENT_TAGS) -
 
     Null when the tag is not followed by six digits, or the file has no tag.
     """
-    alt = "|".join(tags)
-    name = file_name(path)
-    digits = F.regexp_extract(name, "^(?:(?!" + alt + ").)*(?:" + alt + r")(\d{6})", 1)
-    return F.when(movement_tag(path, tags).isNotNull() & (digits != ""), digits.cast("int"))
+    digits = _tag_match(path, tags, 2)
+    return F.when(~is_lock_file(path) & (digits != ""), digits.cast("int"))
 
 
 def reverse_sign(sign: Column | str, is_reversal: Column) -> Column:
