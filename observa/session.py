@@ -54,3 +54,40 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write under the storage root."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(storage_root(spark) + "/checkpoints")
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package) -> None:
+    """Make a Python package importable in the executors' Python workers.
+
+    Jobs that run Python inside tasks (workbook and archive decoding) pickle their task bodies by
+    reference to this package. The package folder is zipped once per application into the
+    shared storage folder and added with ``addPyFile``; a package already installed on the
+    executors simply shadows nothing and costs one small upload.
+    """
+    import os
+    import shutil
+
+    sc = spark.sparkContext
+    key = (sc.applicationId, package.__name__)
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(package.__file__))
+    parent, name = os.path.split(pkg_dir)
+    staging = tempfile.mkdtemp(prefix="observa-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, name), "zip", root_dir=parent, base_dir=name)
+    target = f"{storage_root(spark)}/pyfiles/{name}-{uuid.uuid4().hex[:8]}.zip"
+    _copy_to(archive, target)
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
+
+
+def _copy_to(local_path: str, target: str) -> None:
+    from pyarrow import fs
+
+    filesystem, inner = fs.FileSystem.from_uri(target if "://" in target else "file://" + target)
+    filesystem.create_dir(inner.rsplit("/", 1)[0], recursive=True)
+    with open(local_path, "rb") as src, filesystem.open_output_stream(inner) as out:
+        out.write(src.read())
