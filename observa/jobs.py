@@ -384,3 +384,40 @@ def ledger_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         file_pattern="movements.parquet",
     )
     return ledger.select("source_file", "line_no", "tipo", "competenciamov", "municipio", "saldomovimentacao", "tipomovimentacao")
+
+
+# --- dashboard refresh ------------------------------------------------------------------------
+
+# Dashboard outputs refreshed in one run: file name -> job.
+DASHBOARD_OUTPUTS = {
+    "cadastur": provider_registry,
+    "cnae": revenue_by_activity,
+    "icms": revenue_by_municipality,
+    "imposto": revenue_by_tax,
+    "ibeu_go": wellbeing_by_region,
+    "pms": services_series,
+}
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refresh the registry, tax, well-being and services outputs of the dashboard.
+
+    Each output is written as one ``;``-separated UTF-8 file with a header (replacing the
+    previous one) under ``out_dir``, by default a new folder in the shared storage. Returns one
+    row per output with its folder and the row count read back from the written file.
+    """
+    from pyspark.sql import functions as F
+
+    from observa.sources.delimited import CSV_WRITE_OPTIONS, write_delimited
+
+    out_dir = out_dir or new_run_folder(spark, "dashboard")
+    counts = []
+    for name, job in DASHBOARD_OUTPUTS.items():
+        path = f"{out_dir}/{name}"
+        write_delimited(job(spark, tables_dir), path, single_file=True)
+        written = spark.read.options(**CSV_WRITE_OPTIONS).option("multiLine", "true").csv(path)
+        counts.append(written.groupBy().count().select(F.lit(name).alias("saida"), F.lit(path).alias("caminho"), F.col("count").alias("linhas")))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out

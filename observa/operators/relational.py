@@ -74,7 +74,7 @@ def exact_median(
     wanted = buckets.filter(
         ((lo > F.col("_start")) & (lo <= F.col("_cum"))) | ((hi > F.col("_start")) & (hi <= F.col("_cum")))
     ).select(*g, "_bucket", "_start", lo.alias("_lo"), hi.alias("_hi"))
-    inside = hist.join(wanted, on=[*g, "_bucket"], how="inner")
+    inside = join_null_safe(hist, wanted, [*g, "_bucket"], "inner")
     wb = Window.partitionBy(*g, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     inside = inside.withColumn("_rcum", F.col("_start") + F.sum("_n").over(wb)).withColumn(
         "_rfirst", F.col("_rcum") - F.col("_n") + 1
@@ -90,6 +90,14 @@ def exact_median(
     )
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join on keys where null equals null, so groups with a null key find each other.
+    Spark plans ``<=>`` keys as an ordinary hash or sort-merge join."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def top_n(
     df: DataFrame,
     groups: Sequence[str],

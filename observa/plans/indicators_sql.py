@@ -54,7 +54,8 @@ SERVICES_INDEX_YOY_SQL = SERIES_CTE + """
 )
 SELECT a.local_codigo, a.indice_codigo, a.mes_codigo, a.valor, p.valor AS anterior,
        CASE WHEN p.valor <> 0 THEN a.valor / p.valor - 1 END AS crescimento
-FROM level a LEFT JOIN level p ON p.local_codigo = a.local_codigo AND p.indice_codigo = a.indice_codigo
+FROM level a LEFT JOIN level p ON p.local_codigo IS NOT DISTINCT FROM a.local_codigo
+     AND p.indice_codigo IS NOT DISTINCT FROM a.indice_codigo
      AND TRY_CAST(p.mes_codigo AS INTEGER) = TRY_CAST(a.mes_codigo AS INTEGER) - 100
 """
 

@@ -35,7 +35,7 @@ from observa.functions import (
     whole_number,
     year_of_month,
 )
-from observa.operators.relational import bounded_broadcast, smallest_per_key, top_n
+from observa.operators.relational import bounded_broadcast, join_null_safe, smallest_per_key, top_n
 
 # The coded movement attributes: every input column except the file and line.
 MOVEMENT_DATA_COLUMNS = (
@@ -547,7 +547,7 @@ def top_activities_by_hiring_month(ledger: DataFrame, hierarchy: DataFrame, n: i
         .groupBy("competenciamov", pad_code("subclasse", 7).alias("codigo7"))
         .agg(F.sum(_weight()).cast("long").alias("admissoes"))
     )
-    ranked = top_n(per_code, ["competenciamov"], [F.col("admissoes").desc(), F.col("codigo7")], n)
+    ranked = top_n(per_code, ["competenciamov"], [F.col("admissoes").desc(), F.col("codigo7").asc_nulls_last()], n)
     names = bounded_broadcast(hierarchy.select(F.col("codigo").alias("_code"), "denominacao"))
     return ranked.join(names, ranked.codigo7 == names._code, "left").select(
         "competenciamov", "posicao", "codigo7", "denominacao", "admissoes"
@@ -584,14 +584,7 @@ def pay_median_by_occupation(ledger: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("linhas"), F.avg(F.col("pay").cast("double")).alias("media")
     )
     med = exact_median(paid, keys, "pay")
-    return _join_null_safe(stats, med, keys).select("cbo2002ocupacao", "ano", "linhas", "mediana", "media")
-
-
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on keys where null equals null (groups with a null key are groups too)."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+    return join_null_safe(stats, med, keys).select("cbo2002ocupacao", "ano", "linhas", "mediana", "media")
 
 
 def pay_by_tourism_activity(ledger: DataFrame, taxonomy: DataFrame) -> DataFrame:
@@ -607,7 +600,7 @@ def pay_by_tourism_activity(ledger: DataFrame, taxonomy: DataFrame) -> DataFrame
         F.count(F.lit(1)).alias("linhas"), F.avg(F.col("pay").cast("double")).alias("media")
     )
     med = exact_median(paid, keys, "pay")
-    return _join_null_safe(stats, med, keys).select("atividade", "ano", "linhas", "media", "mediana")
+    return join_null_safe(stats, med, keys).select("atividade", "ano", "linhas", "media", "mediana")
 
 
 def pay_quantiles_by_activity_approx(ledger: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -361,7 +361,7 @@ TOP_ACTIVITIES_BY_HIRING_MONTH_SQL = LEDGER_CTE + HIERARCHY_CTE + """
     SELECT competenciamov, codigo7, CAST(SUM(w) AS BIGINT) AS admissoes FROM ledger
     WHERE classe_mov = 'Admissões' GROUP BY competenciamov, codigo7
 ), ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY competenciamov ORDER BY admissoes DESC, codigo7) AS posicao
+    SELECT *, row_number() OVER (PARTITION BY competenciamov ORDER BY admissoes DESC, codigo7 NULLS LAST) AS posicao
     FROM per_code
 )
 SELECT r.competenciamov, CAST(r.posicao AS INTEGER) AS posicao, r.codigo7, h.denominacao, r.admissoes

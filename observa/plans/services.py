@@ -36,7 +36,7 @@ def services_index_yoy(series: DataFrame) -> DataFrame:
         .withColumn("_m", F.col("mes_codigo").try_cast("int"))
     )
     w = Window.partitionBy("local_codigo", "indice_codigo").orderBy("_m").rangeBetween(-100, -100)
-    prev = F.max("valor").over(w)
+    prev = F.when(F.col("_m").isNotNull(), F.max("valor").over(w))
     return level.select(
         "local_codigo",
         "indice_codigo",
