@@ -421,3 +421,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def movement_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return labor.movement_column_profile(_movements(spark, tables_dir))

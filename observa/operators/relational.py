@@ -11,15 +11,23 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+_SMALL_SIDES: dict[tuple[str, int, int], bool] = {}
+
+
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark a lookup side for broadcast only when its row count is proven to be small.
 
     The check reads at most ``max_rows + 1`` rows. A larger side is returned as it is, so the
     join falls back to a shuffle join (which adaptive execution may still convert at run time).
+    The verdict is remembered per application and logical plan, so jobs sharing a dimension
+    check it once.
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+    key = (dim.sparkSession.sparkContext.applicationId, dim.semanticHash(), max_rows)
+    small = _SMALL_SIDES.get(key)
+    if small is None:
+        small = dim.limit(max_rows + 1).count() <= max_rows
+        _SMALL_SIDES[key] = small
+    return F.broadcast(dim) if small else dim
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -691,3 +691,30 @@ def split_quarantine(movements: DataFrame, municipalities: DataFrame) -> tuple[D
 def ledger_quarantine(movements: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Ledger lines failing at least one validation rule, with the failed rule names."""
     return split_quarantine(movements, municipalities)[1]
+
+
+def movement_column_profile(movements: DataFrame) -> DataFrame:
+    """Null count, distinct count and most frequent value of every movement column.
+
+    The table is unpivoted into (column, value as text) and counted per pair with map-side
+    combining; the per-column figures are then plain aggregates. The most frequent value is the
+    minimum of (-count, value), so ties go to the smallest text, and no window gathers a column's
+    values in one task.
+    """
+    cells = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("coluna"), F.col(c).cast("string").alias("valor")) for c in movements.columns])
+    )
+    pairs = movements.select(cells.alias("cell")).select("cell.*").groupBy("coluna", "valor").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    top = F.min(F.when(F.col("valor").isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col("valor").alias("v"))))
+    return pairs.groupBy("coluna").agg(
+        F.sum("n").cast("long").alias("linhas"),
+        F.coalesce(F.sum(F.when(F.col("valor").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("nulos"),
+        F.count("valor").alias("distintos"),
+        top.alias("_top"),
+    ).select(
+        "coluna", "linhas", "nulos", "distintos",
+        F.col("_top.v").alias("mais_frequente"),
+        F.coalesce(-F.col("_top.neg"), F.lit(0)).cast("long").alias("frequencia"),
+    )

@@ -445,3 +445,21 @@ SELECT competenciamov, municipio, admissoes, desligamentos, saldo, linhas FROM m
 LEDGER_COMPACT_SQL = LEDGER_CTE + """
 SELECT source_file, line_no, tipo, competenciamov, municipio, saldomovimentacao, tipomovimentacao FROM ledger
 """
+
+MOVEMENT_COLUMN_PROFILE_SQL = """
+WITH texts AS (
+    SELECT COLUMNS(*)::VARCHAR FROM movements
+), cells AS (
+    SELECT coluna, valor FROM texts UNPIVOT INCLUDE NULLS (valor FOR coluna IN (COLUMNS(*)))
+), pairs AS (
+    SELECT coluna, valor, COUNT(*) AS n FROM cells GROUP BY coluna, valor
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY coluna ORDER BY n DESC, valor) AS r FROM pairs WHERE valor IS NOT NULL
+)
+SELECT p.coluna, CAST(SUM(p.n) AS BIGINT) AS linhas,
+       CAST(COALESCE(SUM(p.n) FILTER (WHERE p.valor IS NULL), 0) AS BIGINT) AS nulos,
+       COUNT(p.valor) AS distintos,
+       max(r.valor) AS mais_frequente, CAST(COALESCE(max(r.n), 0) AS BIGINT) AS frequencia
+FROM pairs p LEFT JOIN ranked r ON r.coluna = p.coluna AND r.r = 1
+GROUP BY p.coluna
+"""

@@ -26,6 +26,7 @@ CASES = {
     "late_declarations_by_month": (jobs.late_declarations_by_month, labor_sql.LATE_DECLARATIONS_BY_MONTH_SQL),
     "excluded_movement_matches": (jobs.excluded_movement_matches, labor_sql.EXCLUDED_MOVEMENT_MATCHES_SQL),
     "repeated_lines": (jobs.repeated_lines, labor_sql.REPEATED_LINES_SQL),
+    "movement_column_profile": (jobs.movement_column_profile, labor_sql.MOVEMENT_COLUMN_PROFILE_SQL),
     "admissions_by_age_sex": (jobs.admissions_by_age_sex, labor_sql.ADMISSIONS_BY_AGE_SEX_SQL),
     "dismissal_reason_share": (jobs.dismissal_reason_share, labor_sql.DISMISSAL_REASON_SHARE_SQL),
     "exclusion_rate_by_municipality": (jobs.exclusion_rate_by_municipality, labor_sql.EXCLUSION_RATE_BY_MUNICIPALITY_SQL),
