@@ -202,13 +202,27 @@ def average_pay_by_schooling(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantined ledger lines, written to a quarantine table beside the valid lines and read
-    back from it."""
-    valid, bad = labor.split_quarantine(_movements(spark, tables_dir), read_table(spark, tables_dir, "municipalities"))
+    """Quarantined ledger lines, stored beside the valid lines and read back.
+
+    One pass writes both: the checked ledger is partitioned by ``valida``, so the valid lines
+    (``valida=true``) keep flowing to the fact and the failing ones (``valida=false``) form the
+    quarantine table with their reasons.
+    """
+    from pyspark.sql import functions as F
+
+    from observa.functions import reverse_sign
+
+    checked = labor.with_quarantine_reasons(
+        labor.tagged_lines(_movements(spark, tables_dir)).withColumn("_declared_sign", F.col("saldomovimentacao")),
+        read_table(spark, tables_dir, "municipalities"),
+    )
+    signed = checked.withColumn(
+        "saldomovimentacao", reverse_sign("saldomovimentacao", F.col("tipo") == "EXC")
+    ).withColumn("valida", F.size("motivos") == 0)
     out = new_run_folder(spark, "ledger_quarantine")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    valid.write.mode("overwrite").parquet(f"{out}/valid")
-    return spark.read.parquet(f"{out}/quarantine")
+    signed.select(*labor.LEDGER_COLUMNS, "motivos", "valida").write.partitionBy("valida").parquet(out)
+    stored = spark.read.parquet(out)
+    return stored.filter(~F.col("valida")).select("source_file", "line_no", "tipo", "motivos")
 
 
 # --- classification ---------------------------------------------------------------------------

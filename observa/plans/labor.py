@@ -412,28 +412,18 @@ def excluded_movement_matches(movements: DataFrame) -> DataFrame:
     """Each exclusion line with the number of on-time or late lines it repeats exactly.
 
     Lines match when all 22 data columns are equal, nulls equal to nulls, on the declared sign.
-    Originals are first counted per distinct data row, so a movement repeated many times is a
-    single row on the build side of the null-safe join.
+    The data columns travel as one struct, a single join key whose equality treats null fields
+    as equal. Originals are first counted per distinct data row, so a movement repeated many
+    times is a single row on its side of the join.
     """
-    lines = tagged_lines(movements)
+    lines = tagged_lines(movements).withColumn("_data", F.struct(*MOVEMENT_DATA_COLUMNS))
     originals = (
-        lines.filter(F.col("tipo") != _EXC)
-        .groupBy(*MOVEMENT_DATA_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("originais"))
-    )
-    exc = lines.filter(F.col("tipo") == _EXC)
-    o = originals.alias("o")
-    e = exc.alias("e")
-    cond = [F.col(f"e.{c}").eqNullSafe(F.col(f"o.{c}")) for c in MOVEMENT_DATA_COLUMNS]
-    joined = e.join(o, cond, "left")
-    n = F.coalesce(F.col("o.originais"), F.lit(0)).cast("long")
-    return joined.select(
-        F.col("e.source_file").alias("source_file"),
-        F.col("e.line_no").alias("line_no"),
-        F.col("e.competenciamov").alias("competenciamov"),
-        n.alias("originais"),
-        (n >= 1).alias("casada"),
+        lines.filter(F.col("tipo") != _EXC).groupBy("_data").agg(F.count(F.lit(1)).alias("originais"))
     )
+    exc = lines.filter(F.col("tipo") == _EXC).select("source_file", "line_no", "competenciamov", "_data")
+    joined = exc.join(originals.withColumnRenamed("_data", "_odata"), F.col("_data").eqNullSafe(F.col("_odata")), "left")
+    n = F.coalesce(F.col("originais"), F.lit(0)).cast("long")
+    return joined.select("source_file", "line_no", "competenciamov", n.alias("originais"), (n >= 1).alias("casada"))
 
 
 def repeated_lines(movements: DataFrame) -> DataFrame:
