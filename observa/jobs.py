@@ -439,3 +439,48 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def movement_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labor.movement_column_profile(_movements(spark, tables_dir))
+
+
+def labor_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                  run_date: str | None = None) -> DataFrame:
+    """Refresh the labour side of the dashboard from one stored ledger.
+
+    The ledger is built once (its deduplication is the one wide shuffle) and written as the
+    snapshot of ``run_date``; every output is then computed from the stored snapshot, so the
+    lineage is cut and no output repeats the deduplication. The fact is written as Parquet
+    partitioned by month; the balances, which are small, as ``;``-separated dashboard files.
+    Returns one row per output with its folder and row count read back from storage.
+    """
+    from pyspark.sql import functions as F
+
+    from observa.sources.delimited import CSV_WRITE_OPTIONS, write_delimited
+
+    run_date = run_date or _today()
+    out_dir = out_dir or new_run_folder(spark, "labor_refresh")
+    t = _reader(spark, tables_dir)
+    write_snapshot(_ledger(spark, tables_dir), f"{out_dir}/ledger", run_date)
+    ledger = read_snapshot(spark, f"{out_dir}/ledger", run_date)
+    fact = labor.labor_fact(
+        ledger, t("movement_types"), t("occupations"), t("municipalities"), t("activity_outline"),
+        _hierarchy(spark, tables_dir),
+    )
+    fact.write.mode("overwrite").partitionBy("competenciamov").parquet(f"{out_dir}/fact")
+    balances = {
+        "saldo_municipio_mes": labor.net_balance_by_month_municipality(ledger, t("municipalities")),
+        "saldo_regiao_mes": labor.net_balance_by_region_month(ledger, t("municipalities")),
+        "turismo_atividade_mes": labor.tourism_jobs_by_activity_month(ledger, t("tourism_activities")),
+        "turismo_regiao_mes": labor.tourism_jobs_by_region_month(ledger, t("municipalities"), t("tourism_activities")),
+    }
+    counts = [
+        spark.read.parquet(f"{out_dir}/fact").groupBy().count()
+        .select(F.lit("fato").alias("saida"), F.lit(f"{out_dir}/fact").alias("caminho"), F.col("count").alias("linhas"))
+    ]
+    for name, df in balances.items():
+        path = f"{out_dir}/{name}"
+        write_delimited(df, path, single_file=True)
+        written = spark.read.options(**CSV_WRITE_OPTIONS).csv(path)
+        counts.append(written.groupBy().count().select(F.lit(name).alias("saida"), F.lit(path).alias("caminho"), F.col("count").alias("linhas")))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
