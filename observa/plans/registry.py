@@ -38,10 +38,13 @@ def registry_rows(providers: DataFrame) -> DataFrame:
     return providers.filter(~is_lock_file("source_file")).dropDuplicates(["source_file", "row_no"])
 
 
-def clean_providers(providers: DataFrame, run_date: _dt.date | None = None) -> DataFrame:
-    """Cleaned registry rows before the home-state match (municipality aliases applied)."""
+def clean_providers(providers: DataFrame, run_date: _dt.date | None = None, extension: str = ".csv") -> DataFrame:
+    """Cleaned registry rows before the home-state match (municipality aliases applied).
+
+    The category is the file stem: the file name without its folder and ``extension``.
+    """
     run_date = run_date or _dt.date.today()
-    stem = file_stem("source_file", ".csv")
+    stem = file_stem("source_file", extension)
     guide = stem == F.lit(domain.TOUR_GUIDE_CATEGORY)
 
     def blank_for_guides(c):
@@ -64,18 +67,42 @@ def clean_providers(providers: DataFrame, run_date: _dt.date | None = None) -> D
     )
 
 
+PROVIDER_FIELDS = (
+    "nome_fantasia", "situacao_cadastral", "municipio", "endereco_completo_comercial", "telefone_comercial",
+    "email_comercial", "website",
+)
+
+
+def providers_from_workbook_rows(rows: DataFrame) -> DataFrame:
+    """Provider rows from decoded category workbooks (``observa.sources.workbooks``).
+
+    Each sheet's first row names the fields; data rows are bound to it by name, so workbooks
+    with differing column orders or missing columns line up (missing fields are null). The
+    workbook path becomes ``source_file`` and the sheet row number ``row_no``.
+    """
+    from observa.sources.workbooks import rows_as_records
+
+    records = rows_as_records(rows)
+    return records.select(
+        F.col("source").alias("source_file"),
+        "row_no",
+        *[F.col("record")[f].alias(f) for f in PROVIDER_FIELDS],
+    )
+
+
 def _home_state(municipalities: DataFrame) -> DataFrame:
     return municipalities.filter(F.col("uf") == domain.HOME_STATE_CODE).select(
         F.col("nome_mun").alias("_name"), "regiao_turistica"
     )
 
 
-def provider_registry(providers: DataFrame, municipalities: DataFrame, run_date: _dt.date | None = None) -> DataFrame:
+def provider_registry(providers: DataFrame, municipalities: DataFrame, run_date: _dt.date | None = None,
+                      extension: str = ".csv") -> DataFrame:
     """Cleaned providers located in home-state municipalities, with their tourist region.
 
     The match is an inner join on the exact name; a name listed twice yields two rows.
     """
-    clean = clean_providers(providers, run_date)
+    clean = clean_providers(providers, run_date, extension)
     dim = bounded_broadcast(_home_state(municipalities))
     return clean.join(dim, clean.municipio == dim._name, "inner").select(*REGISTRY_COLUMNS)
 
