@@ -29,21 +29,30 @@ def build_session(master: str | None = None, app_name: str = "observa", **conf:
     return builder.getOrCreate()
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for job state: the cluster's ``spark.checkpoint.dir``.
 
-    On a cluster this setting must name shared storage. Only a local session without the setting
-    gets a fresh folder of its own, which is then also registered as the checkpoint folder.
+    Falls back to the folder given to ``SparkContext.setCheckpointDir``. On a cluster one of the
+    two must name shared storage. Only a local session with neither gets a fresh folder of its
+    own, which is also registered as its checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    if sc.applicationId in _LOCAL_ROOTS:
+        return _LOCAL_ROOTS[sc.applicationId]
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for job state")
     root = tempfile.mkdtemp(prefix="observa-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    sc.setCheckpointDir(root + "/checkpoints")
+    _LOCAL_ROOTS[sc.applicationId] = root
     return root
 
 
