@@ -113,3 +113,55 @@ def test_scan_workbooks_and_archives(spark, tmp_path):
 
     decoded = decode_workbooks(members.select(F.col("member").alias("path"), "content"))
     assert decoded.count() == 3
+
+
+def test_saved_series_responses(spark, tmp_path):
+    import json
+
+    from observa.plans.services import services_series
+    from observa.sources.series import scan_series, series_slice
+
+    # Made-up responses in the service's layout: a label row, then one object per value.
+    labels = {"NC": "Nível Territorial (Código)", "V": "Valor", "D1C": "Brasil (Código)", "D2C": "Mês (Código)",
+              "D3C": "Variável (Código)", "D3N": "Variável", "D4C": "Tipos de índice (Código)"}
+    rows = [
+        {"NC": "1", "V": "101.5", "D1C": "1", "D2C": "202301", "D3C": "11623", "D3N": "PMS - Número-índice", "D4C": "56727"},
+        {"NC": "1", "V": "...", "D1C": "1", "D2C": "202302", "D3C": "11625", "D3N": "Variação mês/mês (M/M-1)", "D4C": "56727"},
+    ]
+    (tmp_path / "br_202301_202302.json").write_text(json.dumps([labels, *rows]), encoding="utf-8")
+    raw = scan_series(spark, str(tmp_path))
+    assert sorted((r.response, r.row_no, r.v) for r in raw.collect()) == [
+        ("br_202301_202302", 0, "Valor"), ("br_202301_202302", 1, "101.5"), ("br_202301_202302", 2, "..."),
+    ]
+    series = services_series(raw)
+    got = {r.row_no: (r.valor_num, r.variavel) for r in series.collect()}
+    assert got == {1: (101.5, "Número-índice"), 2: (None, "Variação mês a mês")}
+    assert [r.row_no for r in series_slice(series, variables=["11623"], first_month="202301").collect()] == [1]
+
+
+def test_tagged_movement_files_bind_by_name(spark, tmp_path):
+    from observa.plans.labor import labor_ledger
+    from observa.sources.delimited import scan_tagged
+
+    folder = tmp_path / "caged" / "2020"
+    folder.mkdir(parents=True)
+    full = ["competenciamov", "uf", "municipio", "saldomovimentacao", "tipomovimentacao"]
+    (folder / "CAGEDMOV202001.txt").write_text(";".join(full) + "\n202001;52;520010;1;20\n", encoding="utf-8")
+    (folder / "CAGEDEXC202002.txt").write_text(
+        "saldomovimentacao;municipio;competenciamov;uf;tipomovimentacao\n1;520010;202001;52;20\n", encoding="utf-8"
+    )
+    (folder / "~CAGEDFOR202002.txt").write_text(";".join(full) + "\n202001;52;520010;1;20\n", encoding="utf-8")
+    (folder / "readme.txt").write_text("nothing\n", encoding="utf-8")
+    scanned = scan_tagged(spark, str(tmp_path), columns=full)
+    typed = scanned.select(
+        "source_file", F.lit(1).cast("long").alias("line_no"),
+        *[F.col(c).try_cast("int").alias(c) if c != "municipio" else F.col(c) for c in full],
+    )
+    for c in ("subclasse", "categoria", "cbo2002ocupacao", "graudeinstrucao", "idade", "horascontratuais", "racacor",
+              "sexo", "tipoestabelecimento", "tipodedeficiencia", "indtrabintermitente", "indtrabparcial", "salario",
+              "indicadoraprendiz", "tamestabjan", "origemdainformacao", "indicadordeforadoprazo"):
+        typed = typed.withColumn(c, F.lit(None).cast("string"))
+    ledger = labor_ledger(typed).collect()
+    assert sorted((r.tipo, r.competenciamov, r.municipio, r.saldomovimentacao) for r in ledger) == [
+        ("EXC", 202001, "520010", -1), ("MOV", 202001, "520010", 1),
+    ]
