@@ -10,11 +10,14 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from observa.functions import reverse_sign
 from observa.plans import classification, labor, registry, revenue, services, wellbeing
 from observa.session import new_run_folder
-from observa.sources.delimited import read_snapshot, write_snapshot
+from observa.sources.delimited import CSV_WRITE_OPTIONS, read_snapshot, write_delimited, write_snapshot
 from observa.sources.tables import read_table
+from observa.streaming import movements as streams
 
 
 def _today() -> str:
@@ -208,10 +211,6 @@ def ledger_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     (``valida=true``) keep flowing to the fact and the failing ones (``valida=false``) form the
     quarantine table with their reasons.
     """
-    from pyspark.sql import functions as F
-
-    from observa.functions import reverse_sign
-
     checked = labor.with_quarantine_reasons(
         labor.tagged_lines(_movements(spark, tables_dir)).withColumn("_declared_sign", F.col("saldomovimentacao")),
         read_table(spark, tables_dir, "municipalities"),
@@ -290,8 +289,6 @@ def revenue_unmatched_municipalities(spark: SparkSession, tables_dir: str) -> Da
 
 def tourism_revenue_and_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tourism revenue beside the tourism net job balance, per activity and month."""
-    from pyspark.sql import functions as F
-
     rev = tourism_revenue_by_activity_month(spark, tables_dir).select(
         "atividade", F.col("data").try_cast("int").alias("mes"), "valor_total", "contribuintes"
     )
@@ -379,8 +376,6 @@ def provider_contact_components(spark: SparkSession, tables_dir: str) -> DataFra
 
 def movement_balance_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly balance per municipality kept by a stream over the movement table's file."""
-    from observa.streaming import movements as streams
-
     return streams.movement_balance_stream(
         spark, tables_dir, new_run_folder(spark, "movement_balance_stream"), file_pattern="movements.parquet"
     )
@@ -388,8 +383,6 @@ def movement_balance_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ledger_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger built by streaming ingest of the movement table's file (quarantine alongside)."""
-    from observa.streaming import movements as streams
-
     ledger = streams.ledger_stream_ingest(
         spark,
         tables_dir,
@@ -420,10 +413,6 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
     previous one) under ``out_dir``, by default a new folder in the shared storage. Returns one
     row per output with its folder and the row count read back from the written file.
     """
-    from pyspark.sql import functions as F
-
-    from observa.sources.delimited import CSV_WRITE_OPTIONS, write_delimited
-
     out_dir = out_dir or new_run_folder(spark, "dashboard")
     counts = []
     for name, job in DASHBOARD_OUTPUTS.items():
@@ -451,10 +440,6 @@ def labor_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     partitioned by month; the balances, which are small, as ``;``-separated dashboard files.
     Returns one row per output with its folder and row count read back from storage.
     """
-    from pyspark.sql import functions as F
-
-    from observa.sources.delimited import CSV_WRITE_OPTIONS, write_delimited
-
     run_date = run_date or _today()
     out_dir = out_dir or new_run_folder(spark, "labor_refresh")
     t = _reader(spark, tables_dir)

@@ -165,3 +165,27 @@ def test_tagged_movement_files_bind_by_name(spark, tmp_path):
     assert sorted((r.tipo, r.competenciamov, r.municipio, r.saldomovimentacao) for r in ledger) == [
         ("EXC", 202001, "520010", -1), ("MOV", 202001, "520010", 1),
     ]
+
+
+def test_refresh_jobs_write_one_headed_file_per_output(spark, data_root, tmp_path):
+    from observa import jobs
+
+    tables = os.path.join(data_root, "sf0.001")
+    for refresh in (jobs.dashboard_refresh, jobs.labor_refresh):
+        out = str(tmp_path / refresh.__name__)
+        summary = {r.saida: (r.caminho, r.linhas) for r in refresh(spark, tables, out).collect()}
+        for name, (path, rows) in summary.items():
+            if name == "fato":
+                assert spark.read.parquet(path).count() == rows
+                continue
+            files = [f for f in os.listdir(path) if f.endswith(".csv")]
+            assert len(files) == 1, name
+            with open(os.path.join(path, files[0]), encoding="utf-8") as fh:
+                header = fh.readline().rstrip("\n").split(";")
+            assert header[0] in ("source_file", "source", "nome_mun", "response", "competenciamov", "regiao_turistica", "atividade"), header
+    expected = jobs.provider_registry(spark, tables).count()
+    assert summary_of(jobs.dashboard_refresh(spark, tables, str(tmp_path / "again")))["cadastur"] == expected
+
+
+def summary_of(df):
+    return {r.saida: r.linhas for r in df.collect()}
