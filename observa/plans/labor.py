@@ -381,16 +381,27 @@ def balance_month_over_month(balance: DataFrame) -> DataFrame:
 
 
 def top_municipalities_by_balance(balance: DataFrame, n: int = 20) -> DataFrame:
-    """The n largest ('maior') and n smallest ('menor') balances per month, ties by code."""
+    """The n largest ('maior') and n smallest ('menor') balances per month, ties by code.
+
+    Both rankings are computed in one pass over the monthly rows (one exchange by month, two
+    sorts), and each row is then emitted once per side it ranks on.
+    """
     known = balance.filter(F.col("municipio").isNotNull())
-    top = top_n(known, ["competenciamov"], [F.col("saldo").desc(), F.col("municipio")], n).withColumn(
-        "lado", F.lit("maior")
-    )
-    bottom = top_n(known, ["competenciamov"], [F.col("saldo").asc(), F.col("municipio")], n).withColumn(
-        "lado", F.lit("menor")
+    by_month = Window.partitionBy("competenciamov")
+    ranked = known.select(
+        "competenciamov", "municipio", "nome_municipio", "saldo",
+        F.row_number().over(by_month.orderBy(F.col("saldo").desc(), F.col("municipio"))).alias("_top"),
+        F.row_number().over(by_month.orderBy(F.col("saldo").asc(), F.col("municipio"))).alias("_bottom"),
+    ).filter((F.col("_top") <= n) | (F.col("_bottom") <= n))
+    sides = F.array(
+        F.struct(F.lit("maior").alias("lado"), F.col("_top").alias("posicao")),
+        F.struct(F.lit("menor").alias("lado"), F.col("_bottom").alias("posicao")),
+    )
+    exploded = ranked.select("*", F.explode(sides).alias("_side")).filter(F.col("_side.posicao") <= n)
+    return exploded.select(
+        "competenciamov", F.col("_side.lado").alias("lado"), F.col("_side.posicao").alias("posicao"),
+        "municipio", "nome_municipio", "saldo",
     )
-    cols = ["competenciamov", "lado", "posicao", "municipio", "nome_municipio", "saldo"]
-    return top.select(*cols).unionByName(bottom.select(*cols))
 
 
 def late_declarations_by_month(ledger: DataFrame) -> DataFrame:
