@@ -430,19 +430,31 @@ def movement_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labor.movement_column_profile(_movements(spark, tables_dir))
 
 
+# Lookup keys the labour fact matches on.
+LABOR_LOOKUP_KEYS = [
+    "municipalities.cdibge6d", "occupations.codigo", "movement_types.codigo", "tourism_activities.codigo_cnae",
+    "activity_outline.subclasse",
+]
+
+
 def labor_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                  run_date: str | None = None) -> DataFrame:
+                  run_date: str | None = None, allow_fan_out: bool = True) -> DataFrame:
     """Refresh the labour side of the dashboard from one stored ledger.
 
-    The ledger is built once (its deduplication is the one wide shuffle) and written as the
-    snapshot of ``run_date``; every output is then computed from the stored snapshot, so the
-    lineage is cut and no output repeats the deduplication. The fact is written as Parquet
-    partitioned by month; the balances, which are small, as ``;``-separated dashboard files.
-    Returns one row per output with its folder and row count read back from storage.
+    First the lookup keys are checked: the key report is written beside the outputs, and the
+    load stops when a key it matches on repeats unless ``allow_fan_out`` (the fact keeps one row
+    per matching listing by design, so fan-out is allowed by default). The ledger is then built
+    once (its deduplication is the one wide shuffle) and written as the snapshot of
+    ``run_date``; every output is computed from the stored snapshot, so the lineage is cut and no
+    output repeats the deduplication. The fact is written as Parquet partitioned by month; the
+    balances, which are small, as ``;``-separated dashboard files. Returns one row per output with
+    its folder and row count read back from storage.
     """
     run_date = run_date or _today()
     out_dir = out_dir or new_run_folder(spark, "labor_refresh")
     t = _reader(spark, tables_dir)
+    dimension_key_check(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/key_check")
+    classification.require_unique_keys(spark.read.parquet(f"{out_dir}/key_check"), LABOR_LOOKUP_KEYS, allow_fan_out)
     write_snapshot(_ledger(spark, tables_dir), f"{out_dir}/ledger", run_date)
     ledger = read_snapshot(spark, f"{out_dir}/ledger", run_date)
     fact = labor.labor_fact(

@@ -27,25 +27,33 @@ def _blank(c) -> F.Column:
     return c.isNull() | (c == "")
 
 
-def activity_report_rows(rows: DataFrame) -> DataFrame:
-    """CNAE sheet rows with their period (``data``), marker rows removed.
+def period_marker() -> F.Column:
+    """The default period marker of the activity report: a valid ``yyyyMM`` alone in its row.
 
-    A marker is a row whose first cell is a valid ``yyyyMM`` and whose other cells are empty;
-    a six-digit code with a description is a detail row, not a marker.
+    A six-digit code with a description is a detail row (a subclass that lost its leading zero),
+    not a marker.
     """
-    sheet = _sheet(rows, "CNAE").select("source", "row_no", *[cell(i).alias(f"c{i}") for i in range(1, 5)], "cells")
     others_blank = F.forall(F.slice(F.col("cells"), 2, 1 << 20), lambda x: x.isNull() | (x == ""))
-    marker = (
+    return (
         F.col("c1").rlike(r"^\d{6}$")
         & F.substring("c1", 5, 2).try_cast("int").between(1, 12)
         & others_blank
     )
-    return unband(sheet, marker, F.col("c1"), "data", ["source"], ["row_no"])
 
 
-def revenue_by_activity(rows: DataFrame, hierarchy: DataFrame) -> DataFrame:
+def activity_report_rows(rows: DataFrame, marker: F.Column | None = None) -> DataFrame:
+    """CNAE sheet rows with their period (``data``), marker rows removed.
+
+    ``marker`` decides which rows open a period (over ``c1``..``c4`` and ``cells``); the marker's
+    first cell is the period.
+    """
+    sheet = _sheet(rows, "CNAE").select("source", "row_no", *[cell(i).alias(f"c{i}") for i in range(1, 5)], "cells")
+    return unband(sheet, marker if marker is not None else period_marker(), F.col("c1"), "data", ["source"], ["row_no"])
+
+
+def revenue_by_activity(rows: DataFrame, hierarchy: DataFrame, marker: F.Column | None = None) -> DataFrame:
     """One row per subclass detail and period with revenue, taxpayers and section name."""
-    banded = activity_report_rows(rows)
+    banded = activity_report_rows(rows, marker)
     details = banded.filter(
         F.col("data").isNotNull()
         & F.col("c2").isNotNull()

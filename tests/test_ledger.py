@@ -51,3 +51,20 @@ def test_excluded_matches_use_the_declared_sign(spark):
     movements = spark.createDataFrame(sample_rows(), MOVEMENT_SCHEMA)
     got = {r.line_no: (r.originais, r.casada) for r in labor.excluded_movement_matches(movements).collect()}
     assert got == {1: (1, True), 2: (0, False)}
+
+
+def test_repeated_lookup_keys_stop_a_load_unless_fan_out_is_allowed(spark, data_root):
+    import os
+
+    import pytest
+
+    from observa import jobs
+    from observa.plans.classification import RepeatedKeyError, require_unique_keys
+
+    report = jobs.dimension_key_check(spark, os.path.join(data_root, "odd"))
+    repeated = [r.chave for r in report.filter("problema = 'repetido'").select("chave").distinct().collect()]
+    assert repeated
+    with pytest.raises(RepeatedKeyError):
+        require_unique_keys(report, repeated)
+    require_unique_keys(report, repeated, allow_fan_out=True)
+    require_unique_keys(report, ["no.such_key"])
