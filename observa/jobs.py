@@ -308,9 +308,13 @@ def provider_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def provider_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return registry.provider_unmatched(
+    """Registry rows the home-state match drops, written to a review table and read back."""
+    dropped = registry.provider_unmatched(
         read_table(spark, tables_dir, "providers"), read_table(spark, tables_dir, "municipalities")
     )
+    out = new_run_folder(spark, "provider_review")
+    dropped.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def provider_counts_by_region_category(spark: SparkSession, tables_dir: str) -> DataFrame:
