@@ -485,3 +485,7 @@ def labor_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def balance_by_occupation_family_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return labor.balance_by_occupation_family_month(_ledger(spark, tables_dir), read_table(spark, tables_dir, "occupations"))

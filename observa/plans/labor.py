@@ -719,3 +719,26 @@ def movement_column_profile(movements: DataFrame) -> DataFrame:
         F.col("_top.v").alias("mais_frequente"),
         F.coalesce(-F.col("_top.neg"), F.lit(0)).cast("long").alias("frequencia"),
     )
+
+
+def balance_by_occupation_family_month(ledger: DataFrame, occupations: DataFrame) -> DataFrame:
+    """Admissions, dismissals and balance per occupation family and month.
+
+    The family is the first four digits of the six-digit occupation code (null codes form their
+    own group). Lines are summed per occupation code first, so the family roll-up and the count
+    of distinct occupations run over the small per-code aggregate; ``ocupacoes_listadas`` counts
+    the family's codes present in the occupation table.
+    """
+    per_code = _partial_balance(ledger, ["competenciamov", "cbo2002ocupacao"])
+    listed = bounded_broadcast(
+        occupations.filter(F.col("codigo").isNotNull()).select(F.col("codigo").alias("_listed")).distinct()
+    )
+    tagged = per_code.join(listed, per_code.cbo2002ocupacao == listed._listed, "left").withColumn(
+        "familia", F.substring("cbo2002ocupacao", 1, 4)
+    )
+    return tagged.groupBy("familia", "competenciamov").agg(
+        F.sum("admissoes").cast("long").alias("admissoes"),
+        F.sum("desligamentos").cast("long").alias("desligamentos"),
+        F.sum("saldo").cast("long").alias("saldo"),
+        F.count_distinct("_listed").alias("ocupacoes_listadas"),
+    )

@@ -463,3 +463,12 @@ SELECT p.coluna, CAST(SUM(p.n) AS BIGINT) AS linhas,
 FROM pairs p LEFT JOIN ranked r ON r.coluna = p.coluna AND r.r = 1
 GROUP BY p.coluna
 """
+
+BALANCE_BY_OCCUPATION_FAMILY_MONTH_SQL = LEDGER_CTE + """
+SELECT substr(l.cbo2002ocupacao, 1, 4) AS familia, l.competenciamov,
+""" + BALANCE_SELECT + """,
+       COUNT(DISTINCT o.codigo) AS ocupacoes_listadas
+FROM ledger l
+LEFT JOIN (SELECT DISTINCT codigo FROM occupations WHERE codigo IS NOT NULL) o ON o.codigo = l.cbo2002ocupacao
+GROUP BY 1, 2
+"""

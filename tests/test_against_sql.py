@@ -31,6 +31,7 @@ CASES = {
     "dismissal_reason_share": (jobs.dismissal_reason_share, labor_sql.DISMISSAL_REASON_SHARE_SQL),
     "exclusion_rate_by_municipality": (jobs.exclusion_rate_by_municipality, labor_sql.EXCLUSION_RATE_BY_MUNICIPALITY_SQL),
     "balance_by_establishment_size": (jobs.balance_by_establishment_size, labor_sql.BALANCE_BY_ESTABLISHMENT_SIZE_SQL),
+    "balance_by_occupation_family_month": (jobs.balance_by_occupation_family_month, labor_sql.BALANCE_BY_OCCUPATION_FAMILY_MONTH_SQL),
     "tourism_share_of_hiring": (jobs.tourism_share_of_hiring, labor_sql.TOURISM_SHARE_OF_HIRING_SQL),
     "top_activities_by_hiring_month": (jobs.top_activities_by_hiring_month, labor_sql.TOP_ACTIVITIES_BY_HIRING_MONTH_SQL),
     "top_hiring_occupations_by_municipality": (jobs.top_hiring_occupations_by_municipality, labor_sql.TOP_HIRING_OCCUPATIONS_BY_MUNICIPALITY_SQL),
