@@ -459,7 +459,9 @@ def labor_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     t = _reader(spark, tables_dir)
     dimension_key_check(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/key_check")
     classification.require_unique_keys(spark.read.parquet(f"{out_dir}/key_check"), LABOR_LOOKUP_KEYS, allow_fan_out)
-    write_snapshot(_ledger(spark, tables_dir), f"{out_dir}/ledger", run_date)
+    # Sorted within each task's files so Parquet min/max statistics let month filters skip groups.
+    ledger_rows = _ledger(spark, tables_dir).sortWithinPartitions("competenciamov", "municipio")
+    write_snapshot(ledger_rows, f"{out_dir}/ledger", run_date)
     ledger = read_snapshot(spark, f"{out_dir}/ledger", run_date)
     fact = labor.labor_fact(
         ledger, t("movement_types"), t("occupations"), t("municipalities"), t("activity_outline"),
