@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from observa import domain
 from observa.functions import normalize_code, pad_code, sentence_case
-from observa.operators.relational import bounded_broadcast
+from observa.operators.relational import bounded_broadcast, first_per_key
 
 HIERARCHY_LEVELS = ("secao", "divisao", "grupo", "classe")
 
@@ -27,9 +27,7 @@ def activity_hierarchy(outline: DataFrame) -> DataFrame:
         setter = F.when(F.col(level).isNotNull(), F.struct(F.col(level).alias("c"), F.col("denominacao").alias("n")))
         cols.append(F.last(setter, ignorenulls=True).over(w).alias("_" + level))
     filled = outline.select("row_no", "subclasse", "denominacao", *cols).filter(F.col("subclasse").isNotNull())
-    filled = filled.withColumn("codigo", normalize_code("subclasse"))
-    first = Window.partitionBy("codigo").orderBy("row_no")
-    filled = filled.withColumn("_r", F.row_number().over(first)).filter("_r = 1")
+    filled = first_per_key(filled.withColumn("codigo", normalize_code("subclasse")), ["codigo"], ["row_no"])
     out = [F.col("codigo"), sentence_case("denominacao").alias("denominacao")]
     for level in HIERARCHY_LEVELS:
         out.append(F.col(f"_{level}.c").alias(level))
