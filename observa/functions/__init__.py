@@ -8,6 +8,7 @@ from observa.functions.codes import (
     file_name,
     file_stem,
     is_lock_file,
+    is_movement_file,
     month_date,
     movement_class,
     movement_tag,

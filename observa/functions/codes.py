@@ -32,19 +32,37 @@ def is_lock_file(path: Column | str) -> Column:
     return file_name(path).startswith("~")
 
 
-def _tag_match(path: Column | str, tags: Iterable[str], group: int) -> Column:
-    # Leftmost occurrence of a tag, with the six digits that may directly follow it.
-    return F.regexp_extract(file_name(path), "(" + "|".join(tags) + r")(\d{6})?", group)
+def _first_tag_position(name: Column, tags: Iterable[str]) -> Column:
+    # 1-based position of the leftmost tag in the name, null when there is none. Plain string
+    # search: the tag is evaluated on every line, so it avoids a regular expression.
+    positions = [F.when(F.instr(name, t) > 0, F.instr(name, t)) for t in tags]
+    return positions[0] if len(positions) == 1 else F.least(*positions)
+
+
+def is_movement_file(path: Column | str, tags: Iterable[str] = domain.MOVEMENT_TAGS) -> Column:
+    """True when the file name holds a tag and is not a lock file: the lines the ledger keeps.
+
+    Equivalent to ``movement_tag(path).isNotNull()`` but cheaper as a filter, which lets the
+    tag itself be computed once, in the projection.
+    """
+    name = file_name(path)
+    found = None
+    for t in tags:
+        hit = F.instr(name, t) > 0
+        found = hit if found is None else found | hit
+    return ~name.startswith("~") & found
 
 
 def movement_tag(path: Column | str, tags: Iterable[str] = domain.MOVEMENT_TAGS) -> Column:
     """The first of the tags (MOV, FOR, EXC) in the file name, one tag per file.
 
     Lock files (``~`` prefix) and names holding none of the tags give null, so their lines are
-    left out of the ledger.
+    left out of the ledger. All tags have the same length.
     """
-    token = _tag_match(path, tags, 1)
-    return F.when(~is_lock_file(path) & (token != ""), token)
+    tags = tuple(tags)
+    name = file_name(path)
+    pos = _first_tag_position(name, tags)
+    return F.when(~name.startswith("~") & pos.isNotNull(), F.substring(name, pos, F.lit(len(tags[0]))))
 
 
 def file_month(path: Column | str, tags: Iterable[str] = domain.MOVEMENT_TAGS) -> Column:
@@ -52,8 +70,12 @@ def file_month(path: Column | str, tags: Iterable[str] = domain.MOVEMENT_TAGS) -
 
     Null when the tag is not followed by six digits, or the file has no tag.
     """
-    digits = _tag_match(path, tags, 2)
-    return F.when(~is_lock_file(path) & (digits != ""), digits.cast("int"))
+    tags = tuple(tags)
+    name = file_name(path)
+    pos = _first_tag_position(name, tags)
+    digits = F.substring(name, pos + len(tags[0]), F.lit(6))
+    six_digits = (F.length(digits) == 6) & (F.translate(digits, "0123456789", "") == "")
+    return F.when(~name.startswith("~") & pos.isNotNull() & six_digits, digits.cast("int"))
 
 
 def reverse_sign(sign: Column | str, is_reversal: Column) -> Column:

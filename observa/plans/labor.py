@@ -25,6 +25,7 @@ from observa.functions import (
     decimal_comma,
     decode,
     file_month,
+    is_movement_file,
     month_date,
     movement_class,
     movement_tag,
@@ -54,8 +55,8 @@ def tagged_lines(movements: DataFrame) -> DataFrame:
     """Movement lines with their file tag, lock files and untagged files left out, each
     (source_file, line_no) once, signs as declared."""
     return (
-        movements.withColumn("tipo", movement_tag("source_file"))
-        .filter(F.col("tipo").isNotNull())
+        movements.filter(is_movement_file("source_file"))
+        .withColumn("tipo", movement_tag("source_file"))
         .dropDuplicates(["source_file", "line_no"])
     )
 

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from observa import domain
-from observa.functions import movement_tag, reverse_sign
+from observa.functions import is_movement_file, movement_tag, reverse_sign
 from observa.plans import labor
 
 
@@ -44,7 +44,7 @@ def movement_stream(
 
 def _new_lines(stream: DataFrame) -> DataFrame:
     """Tagged lines, each (source_file, line_no) once over the whole stream."""
-    tagged = stream.withColumn("tipo", movement_tag("source_file")).filter(F.col("tipo").isNotNull())
+    tagged = stream.filter(is_movement_file("source_file")).withColumn("tipo", movement_tag("source_file"))
     return tagged.dropDuplicates(["source_file", "line_no"])
 
 

@@ -72,8 +72,11 @@ def test_no_python_in_labour_and_revenue_plans(spark, tables):
 
 
 def test_state_filter_reaches_the_scan(spark, tables):
+    import re
+
     plan = _plan(jobs.home_state_ledger(spark, tables))
-    assert "PushedFilters: [IsNotNull(uf), EqualTo(uf,52)]" in plan
+    pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", plan)
+    assert any("EqualTo(uf,52)" in p and "IsNotNull(uf)" in p for p in pushed), pushed
 
 
 def test_scans_read_only_needed_columns(spark, tables):

@@ -10,6 +10,7 @@ from observa.functions import (
     file_month,
     file_name,
     file_stem,
+    is_movement_file,
     fold_accents,
     movement_tag,
     normalize_code,
@@ -136,3 +137,10 @@ def test_decode_unknown_codes_to_null(spark):
     assert one_col(spark, [1, 3, 9, 2, None], lambda c: decode(c, domain.SEX_LABELS), "int") == [
         "Masculino", "Feminino", "Não Identificado", None, None,
     ]
+
+
+def test_movement_file_filter_agrees_with_tag(spark):
+    paths = ["a/CAGEDMOV202001.txt", "a/~CAGEDMOV202001.txt", "a/readme.txt", "a\\\\x\\\\CAGEDEXC.txt", "MOVFOR", None]
+    df = spark.createDataFrame([(p,) for p in paths], "p string")
+    got = df.select(is_movement_file("p").alias("f"), movement_tag("p").isNotNull().alias("t")).collect()
+    assert [bool(r.f) for r in got] == [r.t for r in got]
