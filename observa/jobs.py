@@ -56,10 +56,12 @@ def labor_ledger(spark: SparkSession, tables_dir: str, run_date: str | None = No
 
 
 def home_state_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger lines of the home state with its letter code."""
     return labor.home_state_ledger(_movements(spark, tables_dir))
 
 
 def labor_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The decoded, banded and enriched dashboard fact, one row per ledger line and lookup match."""
     t = _reader(spark, tables_dir)
     return labor.labor_fact(
         _ledger(spark, tables_dir), t("movement_types"), t("occupations"), t("municipalities"),
@@ -68,18 +70,22 @@ def labor_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def labor_fact_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movement class, age and hours bands, parsed pay and month date per ledger line."""
     return labor.fact_bands(_ledger(spark, tables_dir))
 
 
 def labor_fact_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sex, yes/no flags and information origin as display labels per ledger line."""
     return labor.fact_flags(_ledger(spark, tables_dir))
 
 
 def labor_fact_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every coded attribute of each ledger line as its display label."""
     return labor.fact_labels(_ledger(spark, tables_dir))
 
 
 def labor_fact_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movement-type, occupation, municipality and section lookups per ledger line (fan-out kept)."""
     t = _reader(spark, tables_dir)
     return labor.fact_lookups(
         _ledger(spark, tables_dir), t("movement_types"), t("occupations"), t("municipalities"),
@@ -91,30 +97,35 @@ def labor_fact_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def net_balance_by_month_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Admissions, dismissals, balance and lines per month and municipality."""
     return labor.net_balance_by_month_municipality(
         _ledger(spark, tables_dir), read_table(spark, tables_dir, "municipalities")
     )
 
 
 def net_balance_by_region_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balance per tourist region and month in the home state."""
     return labor.net_balance_by_region_month(
         _ledger(spark, tables_dir), read_table(spark, tables_dir, "municipalities")
     )
 
 
 def tag_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each activity code in the movements with its tourism activity and line count."""
     return classification.tag_activity(
         _movements(spark, tables_dir), read_table(spark, tables_dir, "tourism_activities")
     )
 
 
 def tourism_jobs_by_activity_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tourism admissions, dismissals and balance per activity and month."""
     return labor.tourism_jobs_by_activity_month(
         _ledger(spark, tables_dir), read_table(spark, tables_dir, "tourism_activities")
     )
 
 
 def tourism_jobs_by_region_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tourism balance per tourist region, activity and month."""
     return labor.tourism_jobs_by_region_month(
         _ledger(spark, tables_dir),
         read_table(spark, tables_dir, "municipalities"),
@@ -123,6 +134,7 @@ def tourism_jobs_by_region_month(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def balance_by_section_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and balance per economic section and month."""
     return labor.balance_by_section_month(_ledger(spark, tables_dir), _hierarchy(spark, tables_dir))
 
 
@@ -131,76 +143,94 @@ def _monthly_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def running_employment_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative balance per municipality in month order."""
     return labor.running_employment_balance(_monthly_balance(spark, tables_dir))
 
 
 def balance_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balance against the previous month and the same month a year before."""
     return labor.balance_month_over_month(_monthly_balance(spark, tables_dir))
 
 
 def top_municipalities_by_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 largest and 20 smallest monthly municipal balances."""
     return labor.top_municipalities_by_balance(_monthly_balance(spark, tables_dir))
 
 
 def late_declarations_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """On-time, late and exclusion lines per month, and how late the late ones were."""
     return labor.late_declarations_by_month(_ledger(spark, tables_dir))
 
 
 def excluded_movement_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each exclusion line with the number of earlier lines it repeats."""
     return labor.excluded_movement_matches(_movements(spark, tables_dir))
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File lines delivered more than once, and whether the copies agree."""
     return labor.repeated_lines(_movements(spark, tables_dir))
 
 
 def admissions_by_age_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Admissions, dismissals and balance per month, age band and sex code."""
     return labor.admissions_by_age_sex(_ledger(spark, tables_dir))
 
 
 def dismissal_reason_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each dismissal type per month and state."""
     return labor.dismissal_reason_share(_ledger(spark, tables_dir), read_table(spark, tables_dir, "movement_types"))
 
 
 def exclusion_rate_by_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of declared lines later excluded per municipality and year."""
     return labor.exclusion_rate_by_municipality(_ledger(spark, tables_dir))
 
 
 def balance_by_establishment_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and balance per establishment size band, movement class and year."""
     return labor.balance_by_establishment_size(_ledger(spark, tables_dir))
 
 
 def tourism_share_of_hiring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of tourism activities in hirings per municipality and year."""
     return labor.tourism_share_of_hiring(_ledger(spark, tables_dir), read_table(spark, tables_dir, "tourism_activities"))
 
 
 def top_activities_by_hiring_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 activity subclasses with most net hirings in each month."""
     return labor.top_activities_by_hiring_month(_ledger(spark, tables_dir), _hierarchy(spark, tables_dir))
 
 
 def top_hiring_occupations_by_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 occupations with most net hirings per municipality and year."""
     return labor.top_hiring_occupations_by_municipality(
         _ledger(spark, tables_dir), read_table(spark, tables_dir, "occupations")
     )
 
 
 def pay_median_by_occupation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median and mean hiring pay per occupation and year."""
     return labor.pay_median_by_occupation(_ledger(spark, tables_dir))
 
 
 def pay_by_tourism_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median and mean hiring pay per tourism activity and year."""
     return labor.pay_by_tourism_activity(_ledger(spark, tables_dir), read_table(spark, tables_dir, "tourism_activities"))
 
 
 def pay_quantiles_by_activity_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-based pay quartiles and 90th percentile per subclass and year."""
     return labor.pay_quantiles_by_activity_approx(_ledger(spark, tables_dir))
 
 
 def distinct_occupations_by_municipality_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct hired occupations per municipality and year."""
     return labor.distinct_occupations_by_municipality_approx(_ledger(spark, tables_dir))
 
 
 def average_pay_by_schooling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, count and exact total of hiring pay per schooling, sex and year."""
     return labor.average_pay_by_schooling(_ledger(spark, tables_dir))
 
 
@@ -228,10 +258,12 @@ def ledger_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def activity_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The activity classification flattened to one row per subclass."""
     return _hierarchy(spark, tables_dir)
 
 
 def dimension_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null and repeated join keys of the lookup tables."""
     t = _reader(spark, tables_dir)
     return classification.dimension_key_check(
         t("municipalities"), t("occupations"), t("movement_types"), t("tourism_activities"), t("activity_outline")
@@ -246,44 +278,54 @@ def _rows(spark: SparkSession, d: str) -> DataFrame:
 
 
 def revenue_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The banded activity revenue report repaired into one row per subclass and period."""
     return revenue.revenue_by_activity(_rows(spark, tables_dir), _hierarchy(spark, tables_dir))
 
 
 def revenue_by_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The municipality revenue crosstab as a long table with region attributes."""
     return revenue.revenue_by_municipality(_rows(spark, tables_dir), read_table(spark, tables_dir, "municipalities"))
 
 
 def revenue_by_tax(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tax revenue crosstab transposed to one row per period."""
     return revenue.revenue_by_tax(_rows(spark, tables_dir))
 
 
 def tax_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and share of each tax per period over all workbooks."""
     return revenue.tax_share_by_month(_rows(spark, tables_dir))
 
 
 def revenue_report_totals_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Printed totals against detail sums per workbook, sheet and period."""
     return revenue.revenue_report_totals_check(_rows(spark, tables_dir), _hierarchy(spark, tables_dir))
 
 
 def revenue_by_region_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Municipal revenue per tourist region and month."""
     return revenue.revenue_by_region_month(revenue_by_municipality(spark, tables_dir))
 
 
 def tourism_revenue_by_activity_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and taxpayers of tourism activities per month."""
     return revenue.tourism_revenue_by_activity_month(
         revenue_by_activity(spark, tables_dir), read_table(spark, tables_dir, "tourism_activities")
     )
 
 
 def top_municipalities_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 municipalities with the highest yearly revenue per workbook."""
     return revenue.top_municipalities_by_revenue(revenue_by_municipality(spark, tables_dir))
 
 
 def revenue_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly municipal revenue against the same month a year earlier."""
     return revenue.revenue_year_over_year(revenue_by_municipality(spark, tables_dir))
 
 
 def revenue_unmatched_municipalities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue municipality names matching no home-state municipality."""
     return revenue.revenue_unmatched_municipalities(revenue_by_municipality(spark, tables_dir))
 
 
@@ -302,6 +344,7 @@ def tourism_revenue_and_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def provider_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned home-state providers with their tourist region."""
     return registry.provider_registry(
         read_table(spark, tables_dir, "providers"), read_table(spark, tables_dir, "municipalities")
     )
@@ -318,18 +361,22 @@ def provider_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def provider_counts_by_region_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Providers and municipalities per region, category and status."""
     return registry.provider_counts_by_region_category(provider_registry(spark, tables_dir))
 
 
 def provider_duplicate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trade names listed more than once per municipality, with their categories."""
     return registry.provider_duplicate_listings(provider_registry(spark, tables_dir))
 
 
 def provider_status_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each registration status within each category."""
     return registry.provider_status_by_category(read_table(spark, tables_dir, "providers"))
 
 
 def providers_and_jobs_by_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered providers beside the tourism job balance per municipality."""
     return registry.providers_and_jobs_by_municipality(
         provider_registry(spark, tables_dir),
         read_table(spark, tables_dir, "municipalities"),
@@ -342,36 +389,44 @@ def providers_and_jobs_by_municipality(spark: SparkSession, tables_dir: str) ->
 
 
 def wellbeing_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Well-being indicators with the tourist region of their municipality."""
     return wellbeing.wellbeing_by_region(
         read_table(spark, tables_dir, "indicators"), read_table(spark, tables_dir, "municipalities")
     )
 
 
 def wellbeing_region_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, minimum and maximum of each indicator per region and year."""
     return wellbeing.wellbeing_region_summary(wellbeing_by_region(spark, tables_dir))
 
 
 def wellbeing_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change of each municipality's indicators between first and last survey year."""
     return wellbeing.wellbeing_change(read_table(spark, tables_dir, "indicators"))
 
 
 def services_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State and national services-survey responses aligned into one table."""
     return services.services_series(read_table(spark, tables_dir, "series_responses"))
 
 
 def services_index_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-over-year growth of the services index per place, index type and month."""
     return services.services_index_yoy(services_series(spark, tables_dir))
 
 
 def services_state_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """States ranked by the year-over-year services variation, with the nation."""
     return services.services_state_ranking(services_series(spark, tables_dir))
 
 
 def services_series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unavailable services values per place, variable and year."""
     return services.services_series_gaps(services_series(spark, tables_dir))
 
 
 def provider_contact_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry rows grouped into businesses through shared phones or e-mails."""
     return registry.provider_contact_components(read_table(spark, tables_dir, "providers"))
 
 
@@ -431,6 +486,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def movement_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nulls, distinct values and most frequent value of every movement column."""
     return labor.movement_column_profile(_movements(spark, tables_dir))
 
 
@@ -490,4 +546,5 @@ def labor_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 
 def balance_by_occupation_family_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Admissions, dismissals and balance per occupation family and month."""
     return labor.balance_by_occupation_family_month(_ledger(spark, tables_dir), read_table(spark, tables_dir, "occupations"))
