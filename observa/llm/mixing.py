@@ -52,14 +52,15 @@ def temperature_weights(tokens: dict, budget: float, min_entropy: float, max_rep
     return dict.fromkeys(tokens, 0.0) | weights(power)
 
 
-def mix_sources(docs: DataFrame, tokens: Column | None = None, budget_share: float = 1.0, min_entropy: float = 0.9, max_repeats: float = 4.0) -> DataFrame:
+def mix_sources(docs: DataFrame, tokens: Column | None = None, budget_share: float = 1.0, min_entropy: float = 0.9, max_repeats: float = 4.0, keep_all: bool = False) -> DataFrame:
     """Rows of ``docs`` as often as the mixture asks, with ``mix_pass`` and ``mix_order``.
 
     The budget is ``budget_share`` times all tokens (by default words). Null sources are one
     source. Sort by ``mix_order`` for the training order. A document is taken in a pass if its
     position in the pass's permutation lies within the source's budget: sums of token counts are
     kept per block, so no source has to be sorted in one task. The last block taken may exceed
-    the budget by its own tokens.
+    the budget by its own tokens. With ``keep_all`` the first pass over each source is always whole,
+    so sources above their target weight are not cut and only repeats follow the mixture.
     """
     counted = docs.withColumns({
         "mix_tokens": (F.size(F.split(F.trim("text"), r"\s+")) if tokens is None else tokens).cast("long"),
@@ -75,13 +76,16 @@ def mix_sources(docs: DataFrame, tokens: Column | None = None, budget_share: flo
     weights = temperature_weights(totals, budget, min_entropy, max_repeats)
     plan = []
     for source, found in sizes.items():
-        left, turn = weights[source] * budget, 0
+        left, turn = max(weights[source] * budget, totals[source] if keep_all else 0), 0
+        passes = left / max(totals[source], 1)
+        if keep_all and left <= 0.5:  # documents without tokens
+            plan += [(source, block, 0, 0.0) for block in found]
         while left > 0.5:
             order = sorted(found, key=lambda b: hash((turn + 1) * 1_000_003 + b * 7_919) * 2_654_435_761 % (1 << 32))
             for place, block in enumerate(order):
-                if left <= 0.5:
+                if left <= 0.5 and not (keep_all and turn == 0):
                     break
-                plan.append((source, block, turn, (turn + (place + 0.5) / len(order)) / (weights[source] * budget / totals[source])))
+                plan.append((source, block, turn, (turn + (place + 0.5) / len(order)) / passes))
                 left -= found[block]
             turn += 1
     chosen = docs.sparkSession.createDataFrame(plan, "mix_source string, mix_block long, mix_pass int, mix_order double")
