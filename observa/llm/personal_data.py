@@ -23,9 +23,12 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Two words, then an identifier: a word part of six characters or more with at least four digits.
+#: Two words, then an identifier: a phone or long number, or six characters or more with four digits.
 CONTEXT = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]{1,40}[\x20\x09-\x0D][^\x20\x09-\x0D]{1,40}[\x20\x09-\x0D]"
-IDENTIFIER = r"(?=(?:[A-Za-z+._/-]{0,20}[0-9]){4})[A-Za-z0-9+][A-Za-z0-9._/-]{4,62}[A-Za-z0-9](?![A-Za-z0-9@])"
+IDENTIFIER = (
+    r"(?:\+[0-9][\x20().0-9-]+[0-9]|[0-9](?:[\x20-]?[0-9]){7,30}+"
+    r"|(?=(?:[A-Za-z+._/-]{0,20}[0-9]){4})[A-Za-z0-9][A-Za-z0-9._/-]{4,62}[A-Za-z0-9])(?![A-Za-z0-9@])"
+)
 SPANS = "array<struct<start:int,end:int,found:string,context:string>>"
 MIN_SEEDS = 5
 MIN_CONFIDENCE = 0.8

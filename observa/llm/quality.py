@@ -1,6 +1,6 @@
 """Quality rules: plain text statistics, and how much a text resembles trusted documents.
 
-The likeness is the log-likelihood ratio between two multinomials over hashed word 1- and 2-grams,
+The likeness is the log-likelihood ratio between two multinomials over hashed word n-grams,
 one counted over trusted documents, one over the whole corpus, divided by the number of n-grams. A
 document is kept when the ratio reaches a fixed threshold; nothing is drawn at random.
 """
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from observa.llm.words import ngram_hashes, word_hashes, words_of
 from observa.sources.tables import read_table
 
-BUCKETS = 1 << 16
-THRESHOLD = -0.15
+BUCKETS = 1 << 12
+ORDERS = (1,)  # word n-grams; single words tell unseen good documents from bad ones best
+THRESHOLD = -0.12
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
@@ -26,7 +27,7 @@ SPACES = " \t\n\x0b\x0c\r"
 
 
 def _buckets(hashes: np.ndarray) -> np.ndarray:
-    grams = np.concatenate([ngram_hashes(hashes, 1), ngram_hashes(hashes, 2)])
+    grams = np.concatenate([ngram_hashes(hashes, n) for n in ORDERS])
     return (grams >> np.uint64(40)).astype(np.int64) % BUCKETS
 
 
