@@ -51,7 +51,7 @@ def crosstab_cells(rows: DataFrame, header_row: int = 1, first_value_col: int =
     exploded = joined.select(
         "source",
         "row_no",
-        F.col("cells")[0].alias("name"),
+        cell(1).alias("name"),
         "cells",
         F.posexplode(F.col("_header")).alias("_p", "label"),
     ).filter(F.col("_p") >= first_value_col - 1)

@@ -131,7 +131,7 @@ def scan_workbooks(spark: SparkSession, paths: str | Sequence[str], sheets: Sequ
 
 def rows_as_records(rows: DataFrame, header_row: int = 1) -> DataFrame:
     """Bind each sheet's data rows to its header row by name: ``record`` maps a header name to
-    the row's cell under it. Header rows are small (one per sheet) and joined by broadcast."""
+    the row's cell under it (the first such column if a name repeats). Header rows are small (one per sheet) and joined by broadcast."""
     from observa.operators.relational import bounded_broadcast
 
     headers = rows.filter(F.col("row_no") == header_row).select(
@@ -141,7 +141,7 @@ def rows_as_records(rows: DataFrame, header_row: int = 1) -> DataFrame:
     width = F.size("_header")
     padded = F.transform(F.sequence(F.lit(1), F.greatest(width, F.lit(1))), lambda i: F.try_element_at("cells", i))
     named = F.arrays_zip(F.col("_header").alias("k"), padded.alias("v"))
-    kept = F.filter(named, lambda e: e["k"].isNotNull())
+    kept = F.filter(named, lambda e, i: e["k"].isNotNull() & (F.array_position("_header", e["k"]) == i + 1))
     return data.select(
         "source", "sheet", "row_no",
         F.map_from_entries(F.transform(kept, lambda e: F.struct(e["k"], e["v"]))).alias("record"),

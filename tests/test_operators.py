@@ -134,3 +134,13 @@ def test_connected_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "node long, key string")
     got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == _union_find(edges)
+
+
+def test_blank_rows_and_repeated_headers(spark):
+    from observa.operators.reshape import crosstab_cells
+    from observa.sources.workbooks import rows_as_records
+
+    rows = [("f", "s", 1, ["Nome", "Valor", "Valor"]), ("f", "s", 2, []), ("f", "s", 3, ["a", "1", "2"])]
+    sheet = spark.createDataFrame(rows, "source string, sheet string, row_no long, cells array<string>")
+    assert {r.row_no: r.record["Valor"] for r in rows_as_records(sheet).collect()} == {2: None, 3: "1"}
+    assert {r.name for r in crosstab_cells(sheet).collect()} == {None, "a"}
