@@ -4,13 +4,13 @@ Links are given as memberships ``(node, key)``: two nodes are linked when they s
 phone number, an e-mail address). The graph is kept bipartite, node -- key, so a key held by a
 million nodes costs a million membership rows, never the million-squared pairs.
 
-Each round (hash-to-min with shortcutting):
-1. every key takes the smallest label of its nodes (a partial aggregation per key);
-2. every node takes the smallest label among its keys and its own;
-3. every node replaces its label by its label's label (pointer jumping).
-Labels only decrease, and the smallest node of a component reaches all of it in a number of rounds
-that grows with the logarithm of the component's diameter in practice. Node labels are
-checkpointed every round to cut the lineage, so a lost executor only recomputes one round.
+Each round:
+1. every key takes the smallest label of its nodes, looked up one step further (label of the label);
+2. every node takes the smallest label among its keys, and so does the node that it pointed to, which
+   joins whole trees at once;
+3. every node's own label moves one step further as well.
+Labels only decrease, and the rounds grow with the logarithm of a component's diameter in practice.
+Labels are checkpointed every round to cut the lineage, so a lost executor only recomputes one round.
 """
 
 from __future__ import annotations
@@ -27,23 +27,21 @@ def connected_components(memberships: DataFrame, node: str = "node", key: str =
     spark = memberships.sparkSession
     ensure_checkpoint_dir(spark)
     edges = memberships.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct().checkpoint()
-    labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
+    # ``next`` is the label of a node's label, ``moved`` whether the last round changed anything.
+    labels = edges.select("n", F.col("n").alias("label"), F.col("n").alias("next")).distinct()
     for _ in range(max_rounds):
-        key_label = edges.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
-        via_keys = edges.join(key_label, "k").groupBy("n").agg(F.min("kl").alias("kl"))
-        stepped = labels.join(via_keys, "n", "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("kl"), F.col("label"))).alias("label")
-        )
-        # Pointer jumping: a node's label takes the label of the node it points to.
-        parents = stepped.select(F.col("n").alias("p"), F.col("label").alias("pl"))
-        jumped = stepped.join(parents, stepped.label == parents.p, "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "n").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        known = edges.join(labels, "n")
+        key_label = known.groupBy("k").agg(F.min("next").alias("low"))
+        lowest = edges.join(key_label, "k").groupBy("n").agg(F.min("low").alias("low"))
+        stepped = labels.join(lowest, "n", "left")
+        offers = stepped.select(F.explode(F.array(
+            F.struct("n", F.least("low", "next").alias("to"), F.col("label").alias("old")),
+            F.struct(F.col("label").alias("n"), F.col("low").alias("to"), F.lit(None).alias("old")),
+        )).alias("o")).select("o.*")
+        hooked = offers.groupBy("n").agg(F.min("to").alias("label"), F.max("old").alias("old"))
+        parents = hooked.select(F.col("n").alias("label"), F.col("label").alias("next"))
+        labels = hooked.join(parents, "label").select("n", "label", "next", ((F.col("label") != F.col("old")) | (F.col("next") != F.col("label"))).alias("moved")).checkpoint()
+        if labels.where("moved").isEmpty():
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
