@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from observa.llm.words import ngram_hashes, word_hashes, words_of
+from observa.llm.words import ngram_hashes, word_hashes
 from observa.sources.tables import read_table
 
 BUCKETS = 1 << 12
@@ -41,7 +41,7 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
         sums = np.zeros((2, BUCKETS), dtype=np.int64)
         for rows in batches:
             for text, trusted in zip(rows.text, rows.trusted):
-                found = np.bincount(_buckets(word_hashes(words_of(text))), minlength=BUCKETS)
+                found = np.bincount(_buckets(word_hashes(text)), minlength=BUCKETS)
                 sums[1] += found
                 if trusted:
                     sums[0] += found
@@ -69,18 +69,17 @@ def log_ratios(docs: DataFrame) -> np.ndarray:
 def text_statistics(text: str | None, ratios: np.ndarray) -> tuple:
     """``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, likeness`` of one text."""
     text = text or ""
-    words = words_of(text, lower=False)
     lines = [line for line in text.split("\n") if line.strip(SPACES)]
-    hashes = word_hashes(words)
-    repeated = np.zeros(len(words), dtype=bool)
-    if len(words) >= 3:
+    hashes = word_hashes(text, lower=False)
+    repeated = np.zeros(len(hashes), dtype=bool)
+    if len(hashes) >= 3:
         _, where, counts = np.unique(ngram_hashes(hashes, 3), return_inverse=True, return_counts=True)
         again = counts[where] > 1
         for k in range(3):
             repeated[k : k + len(again)] |= again
-    grams = _buckets(word_hashes([w.lower() for w in words]))
+    grams = _buckets(word_hashes(text))
     return (
-        len(words),
+        len(hashes),
         len(text) - sum(map(text.count, SPACES)),
         sum(map(text.count, SYMBOLS)),
         len(lines) - len(set(lines)),
