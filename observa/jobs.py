@@ -16,6 +16,7 @@ from observa.functions import reverse_sign
 from observa.plans import classification, labor, registry, revenue, services, wellbeing
 from observa.session import new_run_folder
 from observa.sources.delimited import CSV_WRITE_OPTIONS, read_snapshot, write_delimited, write_snapshot
+from observa.sources.movement_text import scan_movement_text
 from observa.sources.tables import read_table
 from observa.streaming import movements as streams
 
@@ -55,6 +56,25 @@ def labor_ledger(spark: SparkSession, tables_dir: str, run_date: str | None = No
     return read_snapshot(spark, out, run_date)
 
 
+def labor_ledger_from_text(spark: SparkSession, files_dir: str, run_date: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Signed ledger of the movement text files below ``files_dir``, written to ``out_dir`` as the
+    snapshot of ``run_date`` (today by default) in place of an earlier one, and read back."""
+    run_date = run_date or _today()
+    out = out_dir or new_run_folder(spark, "labor_ledger")
+    write_snapshot(labor.labor_ledger(scan_movement_text(spark, files_dir, labor.MOVEMENT_DATA_COLUMNS)), out, run_date)
+    return read_snapshot(spark, out, run_date)
+
+
+def balance_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How later deliveries revised each month's job balance per state."""
+    return labor.balance_revisions(_ledger(spark, tables_dir))
+
+
+def net_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hirings and dismissals that no exclusion has cancelled."""
+    return labor.net_movements(_movements(spark, tables_dir))
+
+
 def home_state_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger lines of the home state with its letter code."""
     return labor.home_state_ledger(_movements(spark, tables_dir))

@@ -72,6 +72,37 @@ def labor_ledger(movements: DataFrame) -> DataFrame:
     ).select(*LEDGER_COLUMNS)
 
 
+def balance_revisions(ledger: DataFrame) -> DataFrame:
+    """Balance per state and month as known after each file month, and its change since the first.
+
+    The file month is the ``yyyyMM`` right after the tag in the file name; lines without one are left
+    out. Null signs count as 0.
+    """
+    by_file = (
+        ledger.withColumn("arquivo", file_month("source_file")).where(F.col("arquivo").isNotNull())
+        .groupBy("uf", "competenciamov", "arquivo")
+        .agg(F.count("*").alias("linhas"), F.coalesce(F.sum("saldomovimentacao"), F.lit(0)).cast("long").alias("saldo_arquivo"))
+    )
+    so_far = Window.partitionBy("uf", "competenciamov").orderBy("arquivo").rowsBetween(Window.unboundedPreceding, 0)
+    published = by_file.withColumn("saldo_publicado", F.sum("saldo_arquivo").over(so_far))
+    return published.withColumn("revisao", F.col("saldo_publicado") - F.first("saldo_arquivo").over(so_far))
+
+
+def net_movements(movements: DataFrame) -> DataFrame:
+    """Ledger lines of on-time and late files that no exclusion cancels.
+
+    An exclusion cancels one line that equals it in every data column; of several equal lines the
+    first by file and line go. Only lines that some exclusion equals are numbered.
+    """
+    lines = tagged_lines(movements).withColumn("content", F.struct(*MOVEMENT_DATA_COLUMNS)).withColumn("content_key", F.sha2(F.to_json("content", {"ignoreNullFields": "false"}), 256))
+    cancels = lines.where(F.col("tipo") == _EXC).groupBy("content_key").agg(F.count("*").alias("cancels"))
+    kept = lines.where(F.col("tipo") != _EXC).join(cancels, "content_key", "left")
+    matched = kept.where("cancels is not null")
+    order = Window.partitionBy("content_key").orderBy("source_file", "line_no")
+    standing = matched.withColumn("place", F.row_number().over(order)).where("place > cancels")
+    return kept.where("cancels is null").select(*LEDGER_COLUMNS).union(standing.select(*LEDGER_COLUMNS))
+
+
 def home_state_ledger(movements: DataFrame, state: int = domain.HOME_STATE_CODE,
                       letters: str = domain.HOME_STATE_LETTERS) -> DataFrame:
     """Ledger lines of one state with its letter code. The state filter runs before the
