@@ -20,6 +20,7 @@ from observa.sources.tables import read_table
 BUCKETS = 1 << 12
 ORDERS = (1,)  # word n-grams; single words tell unseen good documents from bad ones best
 THRESHOLD = -0.12
+TRUSTED_DOCUMENTS = 20_000  # at most so many trusted documents are learnt from; corpus counts cover all texts
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
@@ -92,9 +93,11 @@ def apply_quality_rules(docs: DataFrame, trusted: DataFrame, threshold: float =
     """``docs`` with ``quality``: a struct of the statistics, ``base_failed`` and ``kept``.
 
     ``trusted`` holds the ``doc_id`` of documents known to be good; null and repeated ids there are
-    harmless. Null texts have no words and fail. All columns of ``docs`` stay.
+    harmless, and ``TRUSTED_DOCUMENTS`` of them at most are used. Null texts have no words and fail. All columns of ``docs`` stay.
     """
-    good = trusted.select("doc_id").dropna().distinct().withColumn("trusted", F.lit(True))
+    # A bounded choice by hash, so that the ids can be sent to the texts and no text is shuffled.
+    good = trusted.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS)
+    good = F.broadcast(good.withColumn("trusted", F.lit(True)))
     marked = docs.select("doc_id", "text").join(good, "doc_id", "left").select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
     shared = docs.sparkSession.sparkContext.broadcast(log_ratios(marked))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "likeness"]
