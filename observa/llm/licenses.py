@@ -1,8 +1,10 @@
-"""Licences named or granted in texts, recognised sentence by sentence.
+"""Licences named or granted in texts, recognised by their standard sentences.
 
-Each sentence is normalised (lower case, version numbers kept, other marks as spaces) and looked up
-among known licence sentences. A document's identifiers, in order, are matched against licence rules:
-a rule holds when its identifiers occur in its order. Only DataFrame functions are used.
+A text is normalised as a whole (lower case, points inside numbers kept, all other marks and line
+ends as single spaces), so that wrapped, indented and commented licence texts read like plain ones.
+The known sentences are then found in it wherever they stand. A document's identifiers, in order, are
+matched against licence rules: a rule holds when its identifiers occur in its order. Only DataFrame
+functions are used.
 """
 
 from __future__ import annotations
@@ -14,9 +16,10 @@ from pyspark.sql import functions as F
 
 from observa.sources.tables import read_table
 
-#: Identifier of a licence sentence, and the pattern of its normalised form.
+#: Identifier of a licence sentence, and the words of its normalised form that do not vary.
 SENTENCES = {
-    "apache-notice": "licensed under the apache license version 2 0",
+    "apache-title": "apache license version 2.0 january 2004",
+    "apache-notice": "licensed under the apache license version 2.0",
     "apache-use": "you may not use this file except in compliance with the license",
     "mit-notice": "released under the mit license",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
@@ -24,15 +27,15 @@ SENTENCES = {
     "gpl2-notice": "this work is licensed under the gnu general public license version 2",
     "gpl3-notice": "this work is licensed under the gnu general public license version 3",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
-    "bsd-names": "may be used to endorse or promote products derived from this software without specific prior written permission",
-    "cc-by": "licensed under cc by 4 0",
-    "cc-by-sa": "licensed under cc by sa 4 0",
-    "cc-by-nc": "licensed under cc by nc 4 0",
+    "bsd-names": "be used to endorse or promote products derived from this software without specific prior written permission",
+    "cc-by": "licensed under cc by 4.0",
+    "cc-by-sa": "licensed under cc by sa 4.0",
+    "cc-by-nc": "licensed under cc by nc 4.0",
 }
 #: Ordered rules: the licence and the sentence identifiers that must occur in this order.
 RULES = (
     ("Apache-2.0", ("apache-notice",)),
-    ("Apache-2.0", ("apache-use", "apache-notice")),
+    ("Apache-2.0", ("apache-title",)),
     ("MIT", ("mit-notice",)),
     ("MIT", ("mit-grant", "mit-condition")),
     ("GPL-2.0", ("gpl2-notice",)),
@@ -48,10 +51,11 @@ RULES = (
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the licence sentences in a text, in order."""
     known = F.create_map(*[F.lit(x) for x in chain.from_iterable((s, i) for i, s in SENTENCES.items())])
-    # A full stop ends a sentence only before white space or the end, so versions stay whole.
-    sentences = F.split(F.lower(text), r"[.!?]++(?=\s|$)|[\n:;]++")
-    normal = F.transform(sentences, lambda s: F.trim(F.regexp_replace(s, "[^a-z0-9]++", " ")))
-    return F.filter(F.transform(F.filter(normal, lambda s: F.length(s) >= min(map(len, SENTENCES.values()))), lambda s: F.try_element_at(known, s)), lambda i: i.isNotNull())
+    normal = F.regexp_replace(F.lower(text), r"(?:[^a-z0-9.]|\.(?![0-9])|(?<![0-9])\.)++", " ")
+    # Whole words only, so that version 2 is not found in version 2.1.
+    sentences = "|".join(s.replace(".", r"\.") for s in SENTENCES.values())
+    found = F.regexp_extract_all(normal, F.lit(rf"(?<![^ ])({sentences})(?![^ ])"), F.lit(1))
+    return F.transform(found, lambda s: F.try_element_at(known, s))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
