@@ -9,7 +9,7 @@ from observa.llm.bpe import encode_ids
 from observa.llm.jaccard import jaccard_components
 from observa.llm.mixing import mix_sources
 from observa.llm.personal_data import redact
-from observa.llm.quality import apply_quality_rules, trusted_documents
+from observa.llm.quality import apply_quality_rules, toxic_documents, trusted_documents
 from observa.session import new_run_folder
 from observa.sources.tables import read_table
 
@@ -18,7 +18,8 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return apply_quality_rules(docs, trusted_documents(spark, sf_dir)).where("quality.kept").select(COLUMNS)
+    trusted, toxic = trusted_documents(spark, sf_dir), toxic_documents(spark, sf_dir)
+    return apply_quality_rules(docs, trusted, toxic=toxic).where("quality.kept").select(COLUMNS)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

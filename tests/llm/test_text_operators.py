@@ -109,6 +109,17 @@ def test_quality_rules_keep_good_texts(spark):
     assert {r.doc_id for r in rows if r.quality.kept} == set(range(40))
 
 
+def test_quality_rules_reject_unlabelled_toxic_texts(spark):
+    # Made up for the test: "vilename" stands for an insult, once in a long ordinary text.
+    pick = random.Random(4)
+    texts = [" ".join(pick.choice(["river", "stone", "old", "the", "and", "house"]) + str(pick.randrange(99)) for _ in range(300)) for _ in range(400)]
+    texts = [t + " vilename" if k % 10 == 0 else t for k, t in enumerate(texts)]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    good, toxic = docs.where("doc_id < 200 and doc_id % 10 > 0"), docs.where("doc_id < 200 and doc_id % 10 = 0")
+    rows = apply_quality_rules(docs, good.select("doc_id"), toxic=toxic.select("doc_id")).where("doc_id >= 200").collect()
+    assert {r.doc_id for r in rows if r.quality.kept} == {k for k in range(200, 400) if k % 10}
+
+
 def test_page_text_leaves_clutter_out(spark):
     page = '<body><nav><a>Home</a></nav><article><p>One &amp;  two<p>three<div class="ad">Buy</div></article><footer>End</footer>'
     pages = spark.createDataFrame([(k, page) for k in range(30)] + [(30, None), (31, "")], "page_id long, html string")
