@@ -18,11 +18,17 @@ from observa.sources.tables import read_table
 BLOCKS = 4096
 
 
-def temperature_weights(tokens: dict, budget: float, min_entropy: float, max_repeats: float) -> dict:
+def whole_budget(tokens: dict, weights: dict, budget: float) -> float:
+    """``budget``, or as much more as it takes to hold every source whole at its weight."""
+    return max([budget, *[n / weights[s] for s, n in tokens.items() if n > 0]])
+
+
+def temperature_weights(tokens: dict, budget: float, min_entropy: float, max_repeats: float, keep_all: bool = False) -> dict:
     """Weight per source. ``min_entropy`` is a share of the highest possible entropy.
 
     The repetition limit comes first: flatter weights repeat small sources more often. With one
-    source its weight is 1; sources without tokens weigh 0.
+    source its weight is 1; sources without tokens weigh 0. With ``keep_all`` the repeats are those of
+    the budget that holds every source whole.
     """
     filled = {s: n for s, n in tokens.items() if n > 0}
     total = sum(filled.values())
@@ -43,7 +49,8 @@ def temperature_weights(tokens: dict, budget: float, min_entropy: float, max_rep
         return -sum(x * math.log(x) for x in w.values() if x) >= min_entropy * math.log(len(w))
 
     def few_repeats(w: dict) -> bool:
-        return all(w[s] * budget <= max_repeats * filled[s] * (1 + 1e-9) for s in w)
+        spent = whole_budget(filled, w, budget) if keep_all else budget
+        return all(w[s] * spent <= max_repeats * filled[s] * (1 + 1e-9) for s in w)
 
     if not filled:
         return dict.fromkeys(tokens, 0.0)
@@ -59,8 +66,9 @@ def mix_sources(docs: DataFrame, tokens: Column | None = None, budget_share: flo
     source. Sort by ``mix_order`` for the training order. A document is taken in a pass if its
     position in the pass's permutation lies within the source's budget: sums of token counts are
     kept per block, so no source has to be sorted in one task. The last block taken may exceed
-    the budget by its own tokens. With ``keep_all`` the first pass over each source is always whole,
-    so sources above their target weight are not cut and only repeats follow the mixture.
+    the budget by its own tokens. With ``keep_all`` the first pass over each source is always whole:
+    the budget is raised until the source furthest above its weight fits in once, and the others are
+    repeated up to theirs.
     """
     counted = docs.withColumns({
         "mix_tokens": (F.size(F.split(F.trim("text"), r"\s+")) if tokens is None else tokens).cast("long"),
@@ -73,7 +81,9 @@ def mix_sources(docs: DataFrame, tokens: Column | None = None, budget_share: flo
         sizes.setdefault(row.mix_source, {})[row.mix_block] = row.n
     totals = {s: sum(b.values()) for s, b in sizes.items()}
     budget = budget_share * sum(totals.values())
-    weights = temperature_weights(totals, budget, min_entropy, max_repeats)
+    weights = temperature_weights(totals, budget, min_entropy, max_repeats, keep_all)
+    if keep_all:
+        budget = whole_budget(totals, weights, budget)
     plan = []
     for source, found in sizes.items():
         left, turn = max(weights[source] * budget, totals[source] if keep_all else 0), 0

@@ -215,3 +215,11 @@ def test_mixture_meets_its_targets(spark):
     mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_repeats=3, keep_all=True)
     counts = Counter(r.doc_id for r in mixed.select("doc_id").collect())
     assert len(counts) == 1000 and max(counts.values()) in (3, 4) and np.mean([counts[k] for k in range(900)]) == 1
+
+
+def test_mixture_that_keeps_all_meets_its_weights_beside_a_hot_source(spark):
+    rows = [(k, "w " * 10, "hot" if k < 2850 else f"s{k % 19}") for k in range(4750)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), keep_all=True)
+    counts = Counter(r.source for r in mixed.select("source").collect())
+    weights = temperature_weights({"hot": 2850} | {f"s{k}": 100 for k in range(19)}, 4750, 0.9, 4, keep_all=True)
+    assert counts["hot"] == 2850 and counts["hot"] / sum(counts.values()) == pytest.approx(weights["hot"], abs=0.01)
