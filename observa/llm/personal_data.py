@@ -23,10 +23,12 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Two words, then an identifier: a phone or long number, or six characters or more with four digits.
-CONTEXT = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]{1,40}[\x20\x09-\x0D][^\x20\x09-\x0D]{1,40}[\x20\x09-\x0D]"
+#: The two words that end just ahead of a span, and how many characters they and the one before can take.
+CONTEXT = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]{1,40}[\x20\x09-\x0D][^\x20\x09-\x0D]{1,40}[\x20\x09-\x0D]\z"
+CONTEXT_LENGTH = 83
+#: At the start of a word: a phone or long number, or six characters or more with four digits.
 IDENTIFIER = (
-    r"(?:\+[0-9][\x20().0-9-]+[0-9]|[0-9](?:[\x20-]?[0-9]){7,30}+"
+    r"(?<=[\x20\x09-\x0D])(?:\+[0-9][\x20().0-9-]+[0-9]|[0-9](?:[\x20-]?[0-9]){7,30}+"
     r"|(?=(?:[A-Za-z+._/-]{0,20}[0-9]){4})[A-Za-z0-9][A-Za-z0-9._/-]{4,62}[A-Za-z0-9])(?![A-Za-z0-9@])"
 )
 SPANS = "array<struct<start:int,end:int,found:string,context:string>>"
@@ -55,21 +57,26 @@ CHECKS = {
 }
 
 
-def find_spans(text: Column, pattern: str, before: str = "") -> Column:
+def find_spans(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches as ``array<struct<start, end, found, context>>``.
 
-    Positions are code points. ``context`` is what ``before`` matched just ahead of the span.
+    Positions are code points. ``context`` holds the two words just ahead of the span, which may
+    belong to the match before; it is empty where the span does not follow two words.
     """
-    groups = {name: F.regexp_extract_all(text, F.lit(rf"(?s)\G(.*?)({before})({pattern})"), F.lit(k)) for k, name in ((1, "gap"), (2, "context"), (3, "found")) if before or k != 2}
+    groups = {name: F.regexp_extract_all(text, F.lit(rf"(?s)\G(.*?)({pattern})"), F.lit(k)) for k, name in ((1, "gap"), (2, "found"))}
     pairs = F.arrays_zip(*[group.alias(name) for name, group in groups.items()])
-    empty = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as {SPANS})").alias("spans"))
+    empty = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), F.expr(f"cast(array() as {SPANS})").alias("spans"))
+
+    def last(*parts: Column) -> Column:
+        return F.right(F.concat(*parts), F.lit(CONTEXT_LENGTH))
 
     def step(acc, pair):
-        context = pair["context"] if before else F.lit("")
-        start = acc.at + F.length(pair["gap"]) + F.length(context)
+        start = acc.at + F.length(pair["gap"])
         end = start + F.length(pair["found"])
+        context = F.regexp_extract(last(acc.tail, pair["gap"]), CONTEXT, 0)
         span = F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("found"), context.alias("context"))
-        return F.struct(end.alias("at"), F.concat(acc.spans, F.array(span)).alias("spans"))
+        tail = last(acc.tail, pair["gap"], pair["found"])
+        return F.struct(end.alias("at"), tail.alias("tail"), F.concat(acc.spans, F.array(span)).alias("spans"))
 
     return F.aggregate(pairs, empty, step, lambda acc: acc.spans)
 
@@ -110,15 +117,24 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     found = fixed_forms(docs).withColumn("text_key", F.sha2(F.coalesce("text", F.lit("")), 256))
+    fixed = F.concat(*PATTERNS)
+    others = F.filter(find_spans(F.col("text"), IDENTIFIER), lambda c: ~F.exists(fixed, lambda s: (s.start < c.end) & (s.end > c.start)))
+
+    def marked(spans: Column, seed: bool) -> Column:
+        return F.transform(spans, lambda s: F.struct(s.alias("span"), F.lit(seed).alias("seed")))
+
+    # Numbers and addresses among the two words differ from text to text, so only their kind counts.
+    words = F.regexp_replace(F.regexp_replace("use.span.context", r"[^\x20\x09-\x0D]+@[^\x20\x09-\x0D]+", "@"), "[0-9]+", "0")
     uses = (
-        found.where(F.col("text").rlike("[0-9]"))
-        .select("text_key", F.concat(*PATTERNS).alias("fixed"), F.explode(find_spans(F.col("text"), IDENTIFIER, CONTEXT)).alias("c"))
+        found.where(F.col("text").rlike("[0-9@]"))
+        .select("text_key", F.explode(F.concat(marked(fixed, True), marked(others, False))).alias("use"))
+        .where("use.span.context <> ''")
         .select(
             "text_key",
-            F.struct("c.start", "c.end", "c.found", "c.context").alias("span"),
-            "c.found",
-            F.lower(F.regexp_replace("c.context", r"[\x20\x09-\x0D]", " ")).alias("pattern"),
-            F.exists("fixed", lambda s: (s.start < F.col("c.end")) & (s.end > F.col("c.start"))).alias("seed"),
+            "use.span",
+            "use.span.found",
+            F.lower(F.regexp_replace(words, r"[\x20\x09-\x0D]", " ")).alias("pattern"),
+            "use.seed",
         )
         .distinct()
         .checkpoint()

@@ -100,6 +100,15 @@ def test_personal_data_positions_and_learned_identifiers(spark):
     assert clean[0].text == "x call me <phone> ok" and clean[32].text is None and clean[0].email == "kept"
 
 
+def test_identifiers_one_word_apart_and_after_email_contexts_are_learned(spark):
+    # All numbers and addresses are made up for the test.
+    texts = [f"my tel +49 30 1234{k:04d} fax +49 30 9876{k:04d} ok" for k in range(30)] + [f"please write a{k}@b.org ok" for k in range(30)]
+    texts += ["my tel 0301234567 fax 0301234568", "please write 77-1234-99 ok"]
+    found = {r.doc_id: r for r in find_personal_data(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()}
+    assert [s.found for s in found[60].identifier] == ["0301234567", "0301234568"]
+    assert [s.found for s in found[61].identifier] == ["77-1234-99"]
+
+
 def test_quality_rules_keep_good_texts(spark):
     pick = random.Random(2)
     good = [" ".join(pick.choice(["river", "stone", "old", "the", "and", "house"]) + str(pick.randrange(9)) for _ in range(80)) for _ in range(40)]
