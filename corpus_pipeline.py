@@ -25,10 +25,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates (five words, 0.8).
 
-    Repeated rows of one id count as one document: the first by text stays. Rows without an id stay.
+    Rows equal in id and text count as one document; different texts that share an id are different
+    documents. Rows without an id stay.
     """
-    first = jaccard_components(docs).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").select(COLUMNS).dropDuplicates(["doc_id"])
+    keyed = docs.where("doc_id is not null").select(*COLUMNS, F.xxhash64("doc_id", "text").alias("row_key"))
+    groups = jaccard_components(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    first = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first"))
+    kept = keyed.join(first.select("first.row_key"), "row_key", "left_semi").dropDuplicates(["row_key"]).select(COLUMNS)
     return kept.unionByName(docs.where("doc_id is null").select(COLUMNS))
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_distinct
 from observa.llm.bpe import BytePairCodec, encode_ids, read_definition
 from observa.llm.chat import escape, format_turns, read_back, unescape
 from observa.llm.jaccard import jaccard_components
@@ -74,6 +75,14 @@ def test_jaccard_components_equal_brute_force(spark):
     assert [found[i].n_shingles for i in range(len(sets))] == list(map(len, sets))
 
 
+def test_different_texts_that_share_an_id_all_stay(spark):
+    first, second, third = (" ".join(f"{name}{k}" for k in range(60)) for name in "abc")
+    rows = [(7, first), (7, first), (7, second), (3, second + " end"), (7, third), (9, third), (None, third)]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = Counter((r.doc_id, r.text) for r in keep_distinct(spark, docs, "").collect())
+    assert kept == Counter([(7, first), (3, second + " end"), (7, third), (None, third)])
+
+
 def test_language_model_uses_word_order(spark):
     pick = random.Random(1)
     texts = [" ".join(w for _ in range(30) for w in (pick.choice(["red", "blue", "green"]), pick.choice(["cat", "dog", "cow"]))) for _ in range(60)]
