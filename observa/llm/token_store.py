@@ -31,6 +31,7 @@ SEGMENT_TOKENS = 1 << 18
 _RANK_BITS = 512
 _BATCH_CHARS = 4_000_000
 _JOINED_WORDS = 20_000
+_KEPT_WORDS = 250_000
 #: How byte-level vocabularies write a space.
 _SPACE = "\u0120"
 _WORD_START = re.compile(r" (?<=\S )")
@@ -130,6 +131,8 @@ class Codes:
 class WordTokenizer:
     """A ``tokenizers`` tokenizer that encodes each distinct word of a batch of texts once.
 
+    The first ``_KEPT_WORDS`` words, which include the frequent ones, are remembered for later batches.
+
     Texts are cut before each space that follows another character. The tokenizer cuts there as well,
     so the ids are those of the whole texts.
     """
@@ -140,13 +143,17 @@ class WordTokenizer:
         self.tokenizer.no_padding()
         vocabulary = self.tokenizer.get_vocab()
         self.opens_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        #: Remembered words by number, their ids one after another, and each word's place and size in these.
+        self.known: dict[str, int] = {}
+        self.pool, self.at, self.sizes = np.zeros(0, "<u4"), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.opens_word[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _pieces(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of all words with a space before each, and where each word's ids begin and how many they are.
+    def _pieces(self, words: list[str], first: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words with a space before each, and where each word's ids begin,
+        counted from ``first``, and how many they are.
 
         Words without space at their end or inside are encoded as one text; in that, each begins at an
         id that starts with a space.
@@ -161,7 +168,7 @@ class WordTokenizer:
         sizes[odd] = [len(i) for i in single]
         at = np.zeros(len(words), dtype=np.int64)
         at[~odd], at[odd] = np.cumsum(sizes[~odd]) - sizes[~odd], len(together) + np.cumsum(sizes[odd]) - sizes[odd]
-        return np.concatenate([together, *single]), at, sizes
+        return np.concatenate([together, *single]), at + first, sizes
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; null has none."""
@@ -170,7 +177,14 @@ class WordTokenizer:
         parts = [_WORD_START.split(text or "") for text in texts]
         counts = np.array([len(p) - 1 for p in parts])
         codes, words = pd.factorize(np.array([w for p in parts for w in p[1:]], dtype=object))
-        pool, at, sizes = self._pieces(list(words))
+        numbers = np.array([self.known.get(w, -1) for w in words], dtype=np.int64)
+        new = words[numbers < 0].tolist()
+        numbers[numbers < 0] = len(self.at) + np.arange(len(new))
+        pool, at, sizes = (np.concatenate(both) for both in zip((self.pool, self.at, self.sizes), self._pieces(new, len(self.pool))))
+        if len(self.known) + len(new) <= _KEPT_WORDS:
+            self.known.update(zip(new, range(len(self.at), len(at))))
+            self.pool, self.at, self.sizes = pool, at, sizes
+        codes = numbers[codes]
         total = np.concatenate([[0], np.cumsum(sizes[codes])])
         places = np.repeat(at[codes] - total[:-1], sizes[codes]) + np.arange(total[-1])
         rest = np.split(pool[places], total[np.cumsum(counts)[:-1]])
