@@ -11,26 +11,28 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
+from observa.llm.word_encoder import WordEncoder
 from observa.sources.tables import read_table
 
 SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-SINGLE_SPACE = re.compile(r" (?<=\S )(?=\S)")
-_CACHE_PIECES = 300_000
+_CACHE_PIECES = 100_000
+_SLICE_BYTES = 4_000_000
 
 
 def byte_alphabet() -> list[str]:
@@ -63,10 +65,11 @@ class BytePairCodec:
         self.made = {left + right: (rank, left, right) for (left, right), rank in self.ranks.items()}
         if len(self.made) < len(self.ranks):
             raise ValueError("the vocabulary has two merges for one entry")
-        self.compatible = lru_cache(1 << 18)(self._compatible)
-        self.reachable = lru_cache(1 << 17)(self._reachable)
+        self.compatible = lru_cache(1 << 16)(self._compatible)
+        self.reachable = lru_cache(1 << 15)(self._reachable)
+        #: Words that differ only in punctuation share a piece.
         self.pieces: dict[str, list[int]] = {}
-        self.spaced: dict[str, list[int]] = {}
+        self.encoders = {special: _CodecWords(self, special) for special in (True, False)}
 
     def _compatible(self, left: int, right: int) -> bool:
         """Whether merging the bytes of both entries by rank yields just these two entries.
@@ -118,40 +121,29 @@ class BytePairCodec:
         return True
 
     def encode(self, text: str | None, special: bool = True) -> np.ndarray:
-        """Ids of the whole text; strings of special tokens become their ids if ``special``."""
-        text = text or ""
-        if not (special and self.special_split):
-            return np.array(self._encode_plain(text), dtype=np.int32)
-        out: list[int] = []
-        for part in self.special_split.split(text):
-            out += [self.special[part]] if part in self.special else self._encode_plain(part)
-        return np.array(out, dtype=np.int32)
-
-    def _encode_plain(self, text: str) -> list[int]:
-        """Cuts before each single space between two words, where no pre-token reaches across."""
-        first, *rest = SINGLE_SPACE.split(text)
-        found = list(map(self.spaced.get, rest))
-        if None in found:
-            for i, ids in enumerate(found):
-                if ids is None:
-                    found[i] = ids = self._encode_chunk(" " + rest[i])
-                    if len(rest[i]) <= 64:
-                        if len(self.spaced) > _CACHE_PIECES:
-                            self.spaced.clear()
-                        self.spaced[rest[i]] = ids
-        return [*self._encode_chunk(first), *chain.from_iterable(found)]
-
-    def _encode_chunk(self, text: str) -> list[int]:
+        """Ids of one whole text; strings of special tokens become their ids if ``special``."""
+        return self.encode_all([text], special)[0]
+
+    def encode_all(self, texts: list[str | None], special: bool = True) -> list[np.ndarray]:
+        """Ids of each whole text, as ``encode`` gives them."""
+        return self.encoders[special].encode(texts)
+
+    def encode_part(self, text: str, special: bool) -> list[int]:
+        """Ids of a text, worked out anew."""
         out: list[int] = []
-        for piece in SPLIT.findall(text):
-            ids = self.pieces.get(piece)
-            if ids is None:
-                ids = self._encode_piece(piece)
-                if len(piece) <= 64:
-                    if len(self.pieces) > _CACHE_PIECES:
-                        self.pieces.clear()
-                    self.pieces[piece] = ids
-            out += ids
+        for part in self.special_split.split(text) if special and self.special_split else [text]:
+            if special and part in self.special:
+                out.append(self.special[part])
+            else:
+                for piece in SPLIT.findall(part):
+                    ids = self.pieces.get(piece)
+                    if ids is None:
+                        ids = self._encode_piece(piece)
+                        if len(piece) <= 20:
+                            if len(self.pieces) >= _CACHE_PIECES:
+                                self.pieces.clear()
+                            self.pieces[piece] = ids
+                    out += ids
         return out
 
     def decode(self, ids) -> str:
@@ -159,6 +151,17 @@ class BytePairCodec:
         return b"".join(map(self.bytes_of.__getitem__, np.asarray(ids).tolist())).decode("utf-8", "replace")
 
 
+class _CodecWords(WordEncoder):
+    """A codec that works out each distinct word once."""
+
+    def __init__(self, codec_: BytePairCodec, special: bool):
+        super().__init__()
+        self.codec, self.special = codec_, special
+
+    def encode_alone(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(self.codec.encode_part(text, self.special), dtype="<u4") for text in texts]
+
+
 @lru_cache(2)
 def codec(definition: str) -> BytePairCodec:
     """One codec per Python worker and vocabulary."""
@@ -171,20 +174,38 @@ def read_definition(path: str | None = None) -> str:
         return file.read()
 
 
-def encode_ids(spark: SparkSession, text: Column, tokenizer: str | None = None) -> Column:
-    """``array<int>`` of ids of each whole text; a null or empty text has no ids.
+def encode_texts(docs: DataFrame, tokenizer: str | None = None, decoded: bool = False) -> DataFrame:
+    """``docs`` with the ids (``array<int>``) of each whole ``text``; a null or empty text has none.
 
+    With ``decoded``, another column holds the text that the ids stand for; both ways take one Python
+    stage, so that a core holds one codec. Columns of ``docs`` called ``ids`` or ``decoded`` are replaced.
     The vocabulary file (a few MB, whatever the corpus) is read once and broadcast.
     """
-    shared = spark.sparkContext.broadcast(read_definition(tokenizer))
+    shared = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
+    added = {"ids": pa.list_(pa.int32()), **({"decoded": pa.string()} if decoded else {})}
+    docs = docs.drop(*added)
+    at = docs.columns.index("text")
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = codec(shared.value)
-        for texts in batches:
-            yield pd.Series([coder.encode(t) for t in texts], dtype=object)
+        for batch in batches:
+            for rows in slices(batch):
+                found = coder.encode_all(rows.column(at).to_pylist())
+                ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+                new = [pa.ListArray.from_arrays(ends, np.concatenate(found).astype(np.int32))]
+                if decoded:
+                    new.append(pa.array(map(coder.decode, found), pa.string()))
+                yield pa.RecordBatch.from_arrays([*rows.columns, *new], [*rows.schema.names, *added])
+
+    fields = StructType(docs.schema.fields + [StructField(name, from_arrow_type(kind)) for name, kind in added.items()])
+    return docs.mapInArrow(encode, fields)
+
 
-    return encode(text)
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts of bounded size, so that what is made of them is small as well."""
+    count = max(1, min(batch.num_rows, batch.num_rows * _SLICE_BYTES // max(batch.nbytes, 1)))
+    for start in range(0, batch.num_rows, count):
+        yield batch.slice(start, count)
 
 
 def decode_ids(spark: SparkSession, ids: Column, tokenizer: str | None = None) -> Column:
@@ -202,8 +223,7 @@ def decode_ids(spark: SparkSession, ids: Column, tokenizer: str | None = None) -
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode every whole document; returns token counts and digests of both results."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", encode_ids(spark, F.col("text")).alias("ids"))
-    return docs.select("doc_id", "ids", decode_ids(spark, F.col("ids")).alias("decoded")).select(
+    return encode_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"), decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -45,11 +45,12 @@ def format_turns(conversations: DataFrame, tokenizer: str | None = None, trained
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = codec(shared.value)
-        marks = [np.array([max(coder.bytes_of) + 1 + k], dtype=np.int32) for k in range(3)]
+        marks = [np.array([max(coder.bytes_of) + 1 + k], dtype="<u4") for k in range(3)]
         for rows in batches:
             ids, starts = [], []
-            for role, text in zip(rows.role, rows.text):
-                segments = [marks[START], coder.encode(escape(role), False), marks[BODY], coder.encode(escape(text), False), marks[END]]
+            roles, texts = (coder.encode_all([escape(t) for t in column], False) for column in (rows.role, rows.text))
+            for role, text in zip(roles, texts):
+                segments = [marks[START], role, marks[BODY], text, marks[END]]
                 ids.append(np.concatenate(segments))
                 starts.append(np.cumsum([0, *map(len, segments)], dtype=np.int32))
             yield rows.assign(ids=ids, starts=starts, in_loss=rows.role == trained_role)

@@ -13,28 +13,24 @@ where each writing task's tokens begin.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from observa.llm.word_encoder import WordEncoder
 from observa.session import new_run_folder
 from observa.sources.tables import read_table
 
 SEGMENT_TOKENS = 1 << 18
 _RANK_BITS = 512
-_BATCH_CHARS = 4_000_000
 _JOINED_WORDS = 20_000
-_KEPT_WORDS = 250_000
 #: How byte-level vocabularies write a space.
 _SPACE = "\u0120"
-_WORD_START = re.compile(r" (?<=\S )")
 
 
 def level_widths(ids: np.ndarray) -> list[int]:
@@ -128,83 +124,33 @@ class Codes:
         return out
 
 
-class WordTokenizer:
-    """A ``tokenizers`` tokenizer that encodes each distinct word of a batch of texts once.
-
-    The first ``_KEPT_WORDS`` words, which include the frequent ones, are remembered for later batches.
-
-    Texts are cut before each space that follows another character. The tokenizer cuts there as well,
-    so the ids are those of the whole texts.
-    """
+class LibraryEncoder(WordEncoder):
+    """The ``tokenizers`` library, given each distinct word once."""
 
     def __init__(self, definition: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         vocabulary = self.tokenizer.get_vocab()
         self.opens_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        #: Remembered words by number, their ids one after another, and each word's place and size in these.
-        self.known: dict[str, int] = {}
-        self.pool, self.at, self.sizes = np.zeros(0, "<u4"), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.opens_word[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
 
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+    def encode_alone(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _pieces(self, words: list[str], first: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of all words with a space before each, and where each word's ids begin,
-        counted from ``first``, and how many they are.
-
-        Words without space at their end or inside are encoded as one text; in that, each begins at an
-        id that starts with a space.
-        """
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Words without white space are encoded as one text; in that, each begins at an id that starts with a space."""
         odd = np.array([not w or " " in w or w[-1].isspace() for w in words], dtype=bool)
         plain = [w for w, o in zip(words, odd) if not o]
-        ids = self._ids([" " + " ".join(plain[k : k + _JOINED_WORDS]) for k in range(0, len(plain), _JOINED_WORDS)])
-        together = np.concatenate([*ids, np.zeros(0, "<u4")])
-        single = self._ids([" " + w for w, o in zip(words, odd) if o])
-        sizes = np.zeros(len(words), dtype=np.int64)
-        sizes[~odd] = np.diff(np.flatnonzero(self.opens_word[together]), append=len(together))
-        sizes[odd] = [len(i) for i in single]
-        at = np.zeros(len(words), dtype=np.int64)
-        at[~odd], at[odd] = np.cumsum(sizes[~odd]) - sizes[~odd], len(together) + np.cumsum(sizes[odd]) - sizes[odd]
-        return np.concatenate([together, *single]), at + first, sizes
-
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The ids of each text; null has none."""
-        if not texts:
-            return []
-        parts = [_WORD_START.split(text or "") for text in texts]
-        counts = np.array([len(p) - 1 for p in parts])
-        codes, words = pd.factorize(np.array([w for p in parts for w in p[1:]], dtype=object))
-        numbers = np.array([self.known.get(w, -1) for w in words], dtype=np.int64)
-        new = words[numbers < 0].tolist()
-        numbers[numbers < 0] = len(self.at) + np.arange(len(new))
-        pool, at, sizes = (np.concatenate(both) for both in zip((self.pool, self.at, self.sizes), self._pieces(new, len(self.pool))))
-        if len(self.known) + len(new) <= _KEPT_WORDS:
-            self.known.update(zip(new, range(len(self.at), len(at))))
-            self.pool, self.at, self.sizes = pool, at, sizes
-        codes = numbers[codes]
-        total = np.concatenate([[0], np.cumsum(sizes[codes])])
-        places = np.repeat(at[codes] - total[:-1], sizes[codes]) + np.arange(total[-1])
-        rest = np.split(pool[places], total[np.cumsum(counts)[:-1]])
-        return [np.concatenate(both) for both in zip(self._ids([p[0] for p in parts]), rest)]
-
-
-def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[str | None]]]:
-    """Ids and texts of the rows, so many at a time that their texts are of bounded size together."""
-    ids: list[int | None] = []
-    texts: list[str | None] = []
-    size = 0
-    for batch in batches:
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            ids.append(doc_id)
-            texts.append(text.as_py())
-            size += len(texts[-1] or "")
-            if size >= _BATCH_CHARS:
-                yield ids, texts
-                ids, texts, size = [], [], 0
-    yield ids, texts
+        joined = self.encode_alone([" " + " ".join(plain[k : k + _JOINED_WORDS]) for k in range(0, len(plain), _JOINED_WORDS)])
+        together = np.concatenate([*joined, np.zeros(0, "<u4")])
+        rest, at_rest, sizes_rest = super().encode_words([w for w, o in zip(words, odd) if o])
+        at, sizes = np.zeros((2, len(words)), dtype=np.int64)
+        at[~odd] = np.flatnonzero(self.opens_word[together])
+        sizes[~odd] = np.diff(at[~odd], append=len(together))
+        at[odd], sizes[odd] = len(together) + at_rest, sizes_rest
+        return np.concatenate([together, rest]), at, sizes
 
 
 def write_tokens(docs: DataFrame, folder: str, end_id: int, tokenizer: str | None = None) -> None:
@@ -221,7 +167,7 @@ def write_tokens(docs: DataFrame, folder: str, end_id: int, tokenizer: str | Non
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        coder, shard = WordTokenizer(shared.value), TaskContext.get().partitionId()
+        coder, shard = LibraryEncoder(shared.value), TaskContext.get().partitionId()
         ids: list[int | None] = []
         held: list[np.ndarray] = []
         begin = size = 0
@@ -231,8 +177,8 @@ def write_tokens(docs: DataFrame, folder: str, end_id: int, tokenizer: str | Non
             row = {"shard": shard, "first": begin, "n_tokens": size, "doc_ids": ids, "ends": ends.tolist(), "codes": pack(np.concatenate(held))}
             return pa.RecordBatch.from_pylist([row], schema=segments)
 
-        for doc_ids, texts in _in_parts(batches):
-            for doc_id, tokens in zip(doc_ids, coder.encode(texts)):
+        for batch in batches:
+            for doc_id, tokens in zip(batch.column(0).to_pylist(), coder.encode(batch.column(1).to_pylist())):
                 held.append(np.append(tokens, end))
                 ids.append(doc_id)
                 size += len(held[-1])

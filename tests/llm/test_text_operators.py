@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_distinct
-from observa.llm.bpe import BytePairCodec, encode_ids, read_definition
+from observa.llm.bpe import BytePairCodec, decode_ids, encode_texts, read_definition
 from observa.llm.chat import escape, format_turns, read_back, unescape
 from observa.llm.jaccard import jaccard_components
 from observa.llm.language_model import score_texts
@@ -36,9 +36,13 @@ def test_codec_gives_the_ids_of_the_tokenizers_library():
         assert codec.decode(ids) == text
 
 
-def test_encoding_column_takes_nulls(spark):
-    rows = spark.createDataFrame([(1, None), (2, ""), (3, "a b")], DOCS).select("doc_id", encode_ids(spark, F.col("text")).alias("ids"))
-    assert {r.doc_id: len(r.ids) for r in rows.collect()} == {1: 0, 2: 0, 3: 2}
+def test_encoding_takes_nulls_long_texts_and_clashing_names(spark):
+    long = "lorem 漢字 ipsum " * 400_000
+    rows = spark.createDataFrame([(1, None), (2, ""), (3, "a b"), (4, long), (None, "a b")], DOCS).withColumn("ids", F.lit("other"))
+    found = {r.doc_id: (len(r.ids), r.decoded, r.again) for r in encode_texts(rows, decoded=True).withColumn("again", decode_ids(spark, F.col("ids"))).collect()}
+    assert {k: v[0] for k, v in found.items() if k != 4} == {1: 0, 2: 0, 3: 2, None: 2}
+    assert found[4][1:] == (long, long) and found[1][1:] == ("", "")
+    assert encode_texts(rows.limit(0)).count() == 0
 
 
 def test_chat_survives_control_strings(spark):

@@ -5,8 +5,9 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
+from observa.llm import word_encoder
 from observa.llm.bpe import read_definition
-from observa.llm.token_store import Codes, WordTokenizer, pack, read_documents, read_range, write_tokens
+from observa.llm.token_store import Codes, LibraryEncoder, pack, read_documents, read_range, write_tokens
 from observa.session import new_run_folder
 
 PIECES = ["a", "b ", " the", "  ", "\n", "<|endoftext|>", "don't", "é", "漢字", "😀", " 12", ".", "\t x", "\x1c", " ", " |>", "Antidisestablishment"]
@@ -24,8 +25,9 @@ def test_frequent_small_ids_take_less_room():
     assert len(pack(np.minimum(np.random.default_rng(1).geometric(0.02, 100_000), 50256).astype("<u4"))) < 130_000
 
 
-def test_words_encoded_once_change_no_ids():
-    library, coder, pick = Tokenizer.from_str(read_definition()), WordTokenizer(read_definition()), random.Random(2)
+def test_words_encoded_once_change_no_ids(monkeypatch):
+    monkeypatch.setattr(word_encoder, "_PART_CHARS", 30)
+    library, coder, pick = Tokenizer.from_str(read_definition()), LibraryEncoder(read_definition()), random.Random(2)
     texts = ["".join(pick.choice(PIECES) for _ in range(pick.randrange(40))) for _ in range(2000)] + ["", None, " ", "a ", "  a"]
     for text, ids in zip(texts, coder.encode(texts)):
         assert ids.tolist() == library.encode(text or "", add_special_tokens=False).ids
