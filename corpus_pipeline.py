@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from observa.llm.bpe import encode_ids
+from observa.llm.bpe import encode_texts
 from observa.llm.jaccard import jaccard_components
 from observa.llm.mixing import mix_sources
 from observa.llm.personal_data import redact
@@ -52,7 +52,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document."""
-    return docs.select("doc_id", "source", encode_ids(spark, F.col("text")).alias("ids")).withColumn("n_tokens", F.size("ids").cast("long"))
+    return encode_texts(docs.select("doc_id", "source", "text")).select("doc_id", "source", "ids", F.size("ids").cast("long").alias("n_tokens"))
 
 
 STAGES = [
