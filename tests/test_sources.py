@@ -4,10 +4,12 @@ import io
 import os
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from observa.sources.archives import scan_archives
-from observa.sources.delimited import read_snapshot, scan_delimited, write_delimited, write_snapshot
+from observa.sources.delimited import publish_delimited, read_snapshot, write_delimited, write_snapshot
+from observa.sources.text_records import scan_delimited
 from observa.sources.workbooks import decode_workbook, rows_as_records, scan_workbooks
 
 
@@ -17,16 +19,15 @@ def test_delimited_files_bind_columns_by_name(spark, tmp_path):
     (folder / "a.csv").write_text("nome;cidade\nHotel A;Goiás\n", encoding="utf-8")
     (folder / "b.csv").write_text("cidade;nome;extra\nAnápolis;Hotel B;x\n", encoding="utf-8")
     (folder / "c.csv").write_text("﻿nome;cidade\nHotel C;NA\n", encoding="utf-8")
-    df = scan_delimited(spark, str(folder), null_tokens=["NA"])
+    df = scan_delimited(spark, str(folder), {c: c for c in ("nome", "cidade", "extra")}, null_tokens=["NA"])
     got = sorted((r.nome, r.cidade, r.extra) for r in df.collect())
     assert got == [("Hotel A", "Goiás", None), ("Hotel B", "Anápolis", "x"), ("Hotel C", None, None)]
     assert all(r.source_file.endswith(".csv") for r in df.collect())
 
 
 def test_latin1_files(spark, tmp_path):
-    path = tmp_path / "l.csv"
-    path.write_bytes("nome;cidade\nPousada;São João\n".encode("latin-1"))
-    assert scan_delimited(spark, str(path), encoding="ISO-8859-1").first().cidade == "São João"
+    (tmp_path / "l.csv").write_bytes("nome;cidade\nPousada;São João\n".encode("latin-1"))
+    assert scan_delimited(spark, str(tmp_path), {"cidade": "cidade"}).first().cidade == "São João"
 
 
 def test_write_delimited_round_trip(spark, tmp_path):
@@ -37,10 +38,23 @@ def test_write_delimited_round_trip(spark, tmp_path):
     assert len(files) == 1
     text = open(os.path.join(out, files[0]), encoding="utf-8").read().splitlines()
     assert text[0] == "c1;c2;c3"
-    back = scan_delimited(spark, out + "/" + files[0], source_col=None)
+    back = scan_delimited(spark, out, {c: c for c in df.columns}).select(df.columns)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted([("a;b", " x ", None), ('q"q', None, "z")], key=repr)
 
 
+def test_published_file_is_replaced_whole_or_not_at_all(spark, tmp_path):
+    target = tmp_path / "painel" / "saída.csv"
+    publish_delimited(spark.createDataFrame([("a", None), ("b;", 2)], "x string, y int"), str(target), ["", "Município"])
+    publish_delimited(spark.createDataFrame([("c", 3)], "x string, y int"), str(target), ["", "Município"])
+    assert target.read_text(encoding="utf-8") == ";Município\nc;3\n"
+    with pytest.raises(Exception, match="broken on purpose"):
+        publish_delimited(spark.range(5).select(F.raise_error(F.lit("broken on purpose")).cast("string").alias("x")), str(target))
+    assert target.read_text(encoding="utf-8") == ";Município\nc;3\n"
+    publish_delimited(spark.createDataFrame([], "x string"), str(tmp_path / "painel" / "vazio.csv"))
+    assert (tmp_path / "painel" / "vazio.csv").read_text() == "x\n"
+    assert sorted(f for f in os.listdir(target.parent) if not f.endswith(".crc")) == ["saída.csv", "vazio.csv"]
+
+
 def test_snapshot_rerun_replaces_only_its_date(spark, tmp_path):
     out = str(tmp_path / "snap")
     write_snapshot(spark.createDataFrame([(1,)], "v int"), out, "20240101")
@@ -141,7 +155,7 @@ def test_saved_series_responses(spark, tmp_path):
 
 def test_tagged_movement_files_bind_by_name(spark, tmp_path):
     from observa.plans.labor import labor_ledger
-    from observa.sources.delimited import scan_tagged
+    from observa.sources.movement_text import scan_movement_text
 
     folder = tmp_path / "caged" / "2020"
     folder.mkdir(parents=True)
@@ -152,11 +166,7 @@ def test_tagged_movement_files_bind_by_name(spark, tmp_path):
     )
     (folder / "~CAGEDFOR202002.txt").write_text(";".join(full) + "\n202001;52;520010;1;20\n", encoding="utf-8")
     (folder / "readme.txt").write_text("nothing\n", encoding="utf-8")
-    scanned = scan_tagged(spark, str(tmp_path), columns=full)
-    typed = scanned.select(
-        "source_file", F.lit(1).cast("long").alias("line_no"),
-        *[F.col(c).try_cast("int").alias(c) if c != "municipio" else F.col(c) for c in full],
-    )
+    typed = scan_movement_text(spark, str(tmp_path), tuple(full))
     for c in ("subclasse", "categoria", "cbo2002ocupacao", "graudeinstrucao", "idade", "horascontratuais", "racacor",
               "sexo", "tipoestabelecimento", "tipodedeficiencia", "indtrabintermitente", "indtrabparcial", "salario",
               "indicadoraprendiz", "tamestabjan", "origemdainformacao", "indicadordeforadoprazo"):
