@@ -1,23 +1,27 @@
 """Jobs over a folder of input tables: each function takes ``(spark, tables_dir)``, reads the
 Parquet tables it needs from ``tables_dir`` and returns the resulting DataFrame.
 
-Jobs whose result is a delivered table (a ledger snapshot, a quarantine table) also write it,
-under the session's shared storage folder (``spark.checkpoint.dir``).
+Jobs whose result is delivered also write it: tables and files have fixed places under the session's
+shared storage folder (``spark.checkpoint.dir``) or the given ``out_dir``, and a rerun replaces them.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from observa.functions import reverse_sign
-from observa.plans import classification, labor, registry, revenue, services, wellbeing
-from observa.session import new_run_folder
-from observa.sources.delimited import CSV_WRITE_OPTIONS, read_snapshot, write_delimited, write_snapshot
-from observa.sources.movement_text import scan_movement_text
+from observa.plans import classification, dashboard, labor, registry, revenue, services, wellbeing
+from observa.session import ensure_checkpoint_dir, new_run_folder, storage_root
+from observa.sources.delimited import CSV_WRITE_OPTIONS, publish_delimited, read_snapshot, write_delimited, write_snapshot
+from observa.sources.movement_text import path_below, scan_movement_text
+from observa.sources.series import scan_series
 from observa.sources.tables import read_table
+from observa.sources.text_records import scan_delimited
+from observa.sources.workbooks import scan_workbooks
 from observa.streaming import movements as streams
 
 
@@ -44,14 +48,23 @@ def _hierarchy(spark: SparkSession, d: str) -> DataFrame:
     return classification.activity_hierarchy(read_table(spark, d, "activity_outline"))
 
 
+def published(rows: DataFrame, name: str, out_dir: str | None = None, headers: list[str] | None = None) -> DataFrame:
+    """``rows``, worked out once and also written as the file ``name`` in place of the previous one."""
+    spark = rows.sparkSession
+    ensure_checkpoint_dir(spark)
+    stored = rows.checkpoint()
+    publish_delimited(stored, f"{out_dir or storage_root(spark) + '/published'}/{name}", headers)
+    return stored
+
+
 # --- labour ledger and fact -------------------------------------------------------------------
 
 
-def labor_ledger(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+def labor_ledger(spark: SparkSession, tables_dir: str, run_date: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Signed ledger of all movement lines, written as the snapshot of ``run_date`` (today by
-    default) and read back from it."""
+    default) in place of an earlier one, and read back from it."""
     run_date = run_date or _today()
-    out = new_run_folder(spark, "labor_ledger")
+    out = out_dir or f"{storage_root(spark)}/labor_ledger"
     write_snapshot(_ledger(spark, tables_dir), out, run_date)
     return read_snapshot(spark, out, run_date)
 
@@ -60,7 +73,7 @@ def labor_ledger_from_text(spark: SparkSession, files_dir: str, run_date: str |
     """Signed ledger of the movement text files below ``files_dir``, written to ``out_dir`` as the
     snapshot of ``run_date`` (today by default) in place of an earlier one, and read back."""
     run_date = run_date or _today()
-    out = out_dir or new_run_folder(spark, "labor_ledger")
+    out = out_dir or f"{storage_root(spark)}/labor_ledger_from_text"
     write_snapshot(labor.labor_ledger(scan_movement_text(spark, files_dir, labor.MOVEMENT_DATA_COLUMNS)), out, run_date)
     return read_snapshot(spark, out, run_date)
 
@@ -70,6 +83,11 @@ def balance_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labor.balance_revisions(_ledger(spark, tables_dir))
 
 
+def ledger_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values that changed in ledger lines between dated deliveries."""
+    return labor.ledger_snapshot_diff(read_table(spark, tables_dir, "movement_snapshots"))
+
+
 def net_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hirings and dismissals that no exclusion has cancelled."""
     return labor.net_movements(_movements(spark, tables_dir))
@@ -297,16 +315,24 @@ def _rows(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, d, "workbook_rows")
 
 
-def revenue_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The banded activity revenue report repaired into one row per subclass and period."""
+def _activity_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.revenue_by_activity(_rows(spark, tables_dir), _hierarchy(spark, tables_dir))
 
 
-def revenue_by_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The municipality revenue crosstab as a long table with region attributes."""
+def revenue_by_activity(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The banded activity revenue report repaired into one row per subclass and period."""
+    return published(_activity_revenue(spark, tables_dir), "revenue_by_activity.csv", out_dir)
+
+
+def _municipality_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.revenue_by_municipality(_rows(spark, tables_dir), read_table(spark, tables_dir, "municipalities"))
 
 
+def revenue_by_municipality(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The municipality revenue crosstab as a long table with region attributes."""
+    return published(_municipality_revenue(spark, tables_dir), "revenue_by_municipality.csv", out_dir)
+
+
 def revenue_by_tax(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tax revenue crosstab transposed to one row per period."""
     return revenue.revenue_by_tax(_rows(spark, tables_dir))
@@ -324,29 +350,29 @@ def revenue_report_totals_check(spark: SparkSession, tables_dir: str) -> DataFra
 
 def revenue_by_region_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Municipal revenue per tourist region and month."""
-    return revenue.revenue_by_region_month(revenue_by_municipality(spark, tables_dir))
+    return revenue.revenue_by_region_month(_municipality_revenue(spark, tables_dir))
 
 
 def tourism_revenue_by_activity_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue and taxpayers of tourism activities per month."""
     return revenue.tourism_revenue_by_activity_month(
-        revenue_by_activity(spark, tables_dir), read_table(spark, tables_dir, "tourism_activities")
+        _activity_revenue(spark, tables_dir), read_table(spark, tables_dir, "tourism_activities")
     )
 
 
 def top_municipalities_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 municipalities with the highest yearly revenue per workbook."""
-    return revenue.top_municipalities_by_revenue(revenue_by_municipality(spark, tables_dir))
+    return revenue.top_municipalities_by_revenue(_municipality_revenue(spark, tables_dir))
 
 
 def revenue_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly municipal revenue against the same month a year earlier."""
-    return revenue.revenue_year_over_year(revenue_by_municipality(spark, tables_dir))
+    return revenue.revenue_year_over_year(_municipality_revenue(spark, tables_dir))
 
 
 def revenue_unmatched_municipalities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue municipality names matching no home-state municipality."""
-    return revenue.revenue_unmatched_municipalities(revenue_by_municipality(spark, tables_dir))
+    return revenue.revenue_unmatched_municipalities(_municipality_revenue(spark, tables_dir))
 
 
 def tourism_revenue_and_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,13 +386,44 @@ def tourism_revenue_and_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rev.join(jobs_, ["atividade", "mes"], "full").select("atividade", "mes", "valor_total", "contribuintes", "saldo")
 
 
+def load_tax_workbooks(spark: SparkSession, files_dir: str, hierarchy: DataFrame, municipalities: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """All three reports of every tax workbook below ``files_dir`` as one long table.
+
+    The workbooks are decoded once. Each report is also written as its own file.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = scan_workbooks(spark, files_dir).withColumn("source", path_below(files_dir, F.col("source"))).checkpoint()
+    by_activity = published(revenue.revenue_by_activity(rows, hierarchy), "revenue_by_activity.csv", out_dir)
+    published(revenue.revenue_by_municipality(rows, municipalities), "revenue_by_municipality.csv", out_dir)
+    published(revenue.revenue_by_tax(rows), "revenue_by_tax.csv", out_dir)
+    return revenue.all_reports(rows, by_activity)
+
+
 # --- provider registry ------------------------------------------------------------------------
 
 
-def provider_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned home-state providers with their tourist region."""
+def _registry(spark: SparkSession, tables_dir: str, run_date: _dt.date | None = None) -> DataFrame:
     return registry.provider_registry(
-        read_table(spark, tables_dir, "providers"), read_table(spark, tables_dir, "municipalities")
+        read_table(spark, tables_dir, "providers"), read_table(spark, tables_dir, "municipalities"), run_date
+    )
+
+
+def provider_registry(spark: SparkSession, tables_dir: str, run_date: _dt.date | None = None, out_dir: str | None = None) -> DataFrame:
+    """Cleaned home-state providers with their tourist region, stamped with ``run_date`` (today by default)."""
+    return published(_registry(spark, tables_dir, run_date), "provider_registry.csv", out_dir)
+
+
+def provider_registry_from_files(spark: SparkSession, files_dir: str, municipalities: DataFrame,
+                                 run_date: _dt.date | None = None, out_dir: str | None = None) -> DataFrame:
+    """The same registry from the delivered category files below ``files_dir``, one per category."""
+    rows = scan_delimited(spark, files_dir, registry.PROVIDER_HEADERS)
+    return published(registry.provider_registry(rows, municipalities, run_date), "provider_registry_from_files.csv", out_dir)
+
+
+def provider_registry_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Providers added, removed or changing status between dated deliveries."""
+    return registry.provider_registry_changes(
+        read_table(spark, tables_dir, "provider_snapshots"), read_table(spark, tables_dir, "municipalities")
     )
 
 
@@ -382,12 +439,12 @@ def provider_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def provider_counts_by_region_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Providers and municipalities per region, category and status."""
-    return registry.provider_counts_by_region_category(provider_registry(spark, tables_dir))
+    return registry.provider_counts_by_region_category(_registry(spark, tables_dir))
 
 
 def provider_duplicate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trade names listed more than once per municipality, with their categories."""
-    return registry.provider_duplicate_listings(provider_registry(spark, tables_dir))
+    return registry.provider_duplicate_listings(_registry(spark, tables_dir))
 
 
 def provider_status_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -398,7 +455,7 @@ def provider_status_by_category(spark: SparkSession, tables_dir: str) -> DataFra
 def providers_and_jobs_by_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registered providers beside the tourism job balance per municipality."""
     return registry.providers_and_jobs_by_municipality(
-        provider_registry(spark, tables_dir),
+        _registry(spark, tables_dir),
         read_table(spark, tables_dir, "municipalities"),
         _ledger(spark, tables_dir),
         read_table(spark, tables_dir, "tourism_activities"),
@@ -408,16 +465,20 @@ def providers_and_jobs_by_municipality(spark: SparkSession, tables_dir: str) ->
 # --- well-being indicators and services survey -------------------------------------------------
 
 
-def wellbeing_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Well-being indicators with the tourist region of their municipality."""
+def _wellbeing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wellbeing.wellbeing_by_region(
         read_table(spark, tables_dir, "indicators"), read_table(spark, tables_dir, "municipalities")
     )
 
 
+def wellbeing_by_region(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Well-being indicators with the tourist region of their municipality."""
+    return published(_wellbeing(spark, tables_dir), "wellbeing_by_region.csv", out_dir)
+
+
 def wellbeing_region_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean, minimum and maximum of each indicator per region and year."""
-    return wellbeing.wellbeing_region_summary(wellbeing_by_region(spark, tables_dir))
+    return wellbeing.wellbeing_region_summary(_wellbeing(spark, tables_dir))
 
 
 def wellbeing_change(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -425,24 +486,33 @@ def wellbeing_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wellbeing.wellbeing_change(read_table(spark, tables_dir, "indicators"))
 
 
-def services_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """State and national services-survey responses aligned into one table."""
+def _services(spark: SparkSession, tables_dir: str) -> DataFrame:
     return services.services_series(read_table(spark, tables_dir, "series_responses"))
 
 
+def services_series(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """State and national services-survey responses aligned into one table."""
+    return published(_services(spark, tables_dir), "services_series.csv", out_dir)
+
+
+def services_series_from_files(spark: SparkSession, files_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The same series from the saved responses below ``files_dir``, one JSON file per response."""
+    return published(services.services_series(scan_series(spark, files_dir)), "services_series_from_files.csv", out_dir)
+
+
 def services_index_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-over-year growth of the services index per place, index type and month."""
-    return services.services_index_yoy(services_series(spark, tables_dir))
+    return services.services_index_yoy(_services(spark, tables_dir))
 
 
 def services_state_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """States ranked by the year-over-year services variation, with the nation."""
-    return services.services_state_ranking(services_series(spark, tables_dir))
+    return services.services_state_ranking(_services(spark, tables_dir))
 
 
 def services_series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unavailable services values per place, variable and year."""
-    return services.services_series_gaps(services_series(spark, tables_dir))
+    return services.services_series_gaps(_services(spark, tables_dir))
 
 
 def provider_contact_components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -474,17 +544,27 @@ def ledger_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- dashboard refresh ------------------------------------------------------------------------
 
-# Dashboard outputs refreshed in one run: file name -> job.
+# Dashboard outputs: file name -> rows.
 DASHBOARD_OUTPUTS = {
-    "cadastur": provider_registry,
-    "cnae": revenue_by_activity,
-    "icms": revenue_by_municipality,
+    "cadastur": _registry,
+    "cnae": _activity_revenue,
+    "icms": _municipality_revenue,
     "imposto": revenue_by_tax,
-    "ibeu_go": wellbeing_by_region,
-    "pms": services_series,
+    "ibeu_go": _wellbeing,
+    "pms": _services,
 }
 
 
+def dashboard_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the six dashboard files under the headers the dashboard expects; lists what each column holds."""
+    out_dir = out_dir or f"{storage_root(spark)}/dashboard"
+    held = []
+    for file, headers in dashboard.FILES.items():
+        rows = DASHBOARD_OUTPUTS[file.removesuffix(".csv")](spark, tables_dir).select(*headers)
+        held.append(dashboard.column_fill(published(rows, file, out_dir, list(headers.values())), file))
+    return reduce(DataFrame.unionByName, held)
+
+
 def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refresh the registry, tax, well-being and services outputs of the dashboard.
 

@@ -88,6 +88,30 @@ def balance_revisions(ledger: DataFrame) -> DataFrame:
     return published.withColumn("revisao", F.col("saldo_publicado") - F.first("saldo_arquivo").over(so_far))
 
 
+def ledger_snapshot_diff(snapshots: DataFrame) -> DataFrame:
+    """Values that changed in a ledger line from one dated delivery of the movements to the next.
+
+    ``snapshots`` has the delivery date ``data_carga`` beside the movement columns. Each date is compared
+    with the one before it; lines that only one of the two holds are left out. Rows are dealt by line once
+    for the copies and the comparison, and only lines that differ are taken apart by column.
+    """
+    dates = snapshots.select("data_carga").distinct()
+    # One row per delivery, so a single window is small.
+    dates = dates.withColumn("data_anterior", F.lag("data_carga").over(Window.orderBy("data_carga")))
+    lines = snapshots.where(is_movement_file("source_file")).repartition("source_file", "line_no").dropDuplicates(["data_carga", "source_file", "line_no"])
+    signed = lines.withColumn("saldomovimentacao", reverse_sign("saldomovimentacao", movement_tag("source_file") == _EXC))
+    versions = Window.partitionBy("source_file", "line_no").orderBy("data_carga")
+    values = F.struct(*MOVEMENT_DATA_COLUMNS)
+    compared = signed.select("data_carga", "source_file", "line_no", values.alias("now"), F.lag("data_carga").over(versions).alias("seen"), F.lag(values).over(versions).alias("before"))
+    changed = compared.where(F.col("seen").isNotNull() & ~F.col("now").eqNullSafe(F.col("before"))).join(dates, "data_carga").where("seen = data_anterior")
+    columns = F.array(*[
+        F.struct(F.lit(c).alias("coluna"), F.col("before")[c].cast("string").alias("valor_anterior"), F.col("now")[c].cast("string").alias("valor_atual"))
+        for c in MOVEMENT_DATA_COLUMNS
+    ])
+    differing = F.filter(columns, lambda c: ~c["valor_anterior"].eqNullSafe(c["valor_atual"]))
+    return changed.select("data_carga", "data_anterior", "source_file", "line_no", F.inline(differing))
+
+
 def net_movements(movements: DataFrame) -> DataFrame:
     """Ledger lines of on-time and late files that no exclusion cancels.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from observa import domain
@@ -73,6 +73,18 @@ PROVIDER_FIELDS = (
 )
 
 
+#: Column headers of the delivered category files.
+PROVIDER_HEADERS = {
+    "nome_fantasia": "Nome Fantasia",
+    "situacao_cadastral": "Situação Cadastral",
+    "municipio": "Município",
+    "endereco_completo_comercial": "Endereço Completo Comercial",
+    "telefone_comercial": "Telefone Comercial",
+    "email_comercial": "E-mail Comercial",
+    "website": "Website",
+}
+
+
 def providers_from_workbook_rows(rows: DataFrame) -> DataFrame:
     """Provider rows from decoded category workbooks (``observa.sources.workbooks``).
 
@@ -124,6 +136,46 @@ def provider_unmatched(providers: DataFrame, municipalities: DataFrame) -> DataF
     return flagged.select("source_file", "row_no", "municipio", motivo.alias("motivo"))
 
 
+def provider_registry_changes(snapshots: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Providers added, removed or changing status from one dated delivery to the next.
+
+    A provider (``registro``) is listed on a date if it has a row there, outside lock files, in a
+    home-state municipality. Its listings in date order show all changes in one pass: a gap before a
+    listing is an addition, one behind it a removal on the next date.
+    """
+    dates = snapshots.select("data_carga").distinct()
+    # One row per delivery, so a single window is small.
+    order = Window.orderBy("data_carga")
+    dates = dates.select(
+        "data_carga", F.row_number().over(order).alias("n"), F.lag("data_carga").over(order).alias("data_anterior"), F.lead("data_carga").over(order).alias("data_seguinte")
+    )
+    home = _home_state(municipalities).select(F.col("_name").alias("municipio")).distinct()
+    listed = (
+        snapshots.where(~is_lock_file("source_file"))
+        .select("data_carga", "registro", "situacao_cadastral", replace_values("municipio", domain.REGISTRY_MUNICIPALITY_ALIASES).alias("municipio"))
+        .dropDuplicates(["data_carga", "registro"])
+        .join(home, "municipio", "left_semi")
+        .join(dates, "data_carga")
+    )
+    listings = Window.partitionBy("registro").orderBy("n")
+    before, after, status = F.lag("n").over(listings), F.lead("n").over(listings), F.col("situacao_cadastral")
+    known = listed.select("*", F.coalesce(before == F.col("n") - 1, F.lit(False)).alias("held"), F.coalesce(after == F.col("n") + 1, F.lit(False)).alias("stays"), F.lag(status).over(listings).alias("before"))
+
+    def change(when: Column, date: str, previous: str, kind: str, old: Column, new: Column) -> Column:
+        return F.when(when, F.struct(
+            F.col(date).alias("data_carga"), F.col(previous).alias("data_anterior"), "registro", F.lit(kind).alias("mudanca"),
+            old.alias("situacao_anterior"), new.alias("situacao_atual"), "municipio",
+        ))
+
+    none = F.lit(None).cast("string")
+    changes = F.array(
+        change(~F.col("held") & F.col("data_anterior").isNotNull(), "data_carga", "data_anterior", "incluido", none, status),
+        change(F.col("held") & ~status.eqNullSafe(F.col("before")), "data_carga", "data_anterior", "situacao", F.col("before"), status),
+        change(~F.col("stays") & F.col("data_seguinte").isNotNull(), "data_seguinte", "data_carga", "removido", status, none),
+    )
+    return known.select(F.inline(F.filter(changes, lambda c: c.isNotNull())))
+
+
 def provider_counts_by_region_category(registry: DataFrame) -> DataFrame:
     """Providers and distinct municipalities per tourist region, category and status."""
     return registry.groupBy("regiao_turistica", "nome", "situacao_cadastral").agg(

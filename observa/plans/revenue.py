@@ -81,16 +81,15 @@ def home_state_names(municipalities: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_municipality(rows: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """Municipality x month crosstab as a long table with the municipality's attributes.
+def municipality_cells(rows: DataFrame) -> DataFrame:
+    """Municipality x month crosstab in long form: (source, row_no, municipio, ano_mes, valor).
 
-    Total rows and columns, the federal district and state rows are dropped; rows without a
-    name stay (unmatched). Names are repaired by whole-value alias and matched against the
-    folded home-state names; a name listed twice yields one row per listing.
+    Total rows and columns, the federal district and state rows are dropped; rows without a name stay.
+    Names are repaired by whole-value alias.
     """
     long = crosstab_cells(_sheet(rows, "Município"))
     name = F.col("name")
-    kept = long.filter(
+    return long.filter(
         ~F.col("label").eqNullSafe(F.lit(_TOTAL))
         & (name.isNull() | ~(name.isin(_TOTAL, "DISTRITO FEDERAL") | name.startswith("ESTADO ")))
     ).select(
@@ -100,6 +99,15 @@ def revenue_by_municipality(rows: DataFrame, municipalities: DataFrame) -> DataF
         F.col("label").alias("ano_mes"),
         F.col("value").try_cast("decimal(18,2)").alias("valor"),
     )
+
+
+def revenue_by_municipality(rows: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """The municipality crosstab as a long table with the municipality's attributes.
+
+    Names are matched against the folded home-state names; a name listed twice yields one row per
+    listing, and one without a match keeps null attributes.
+    """
+    kept = municipality_cells(rows)
     dim = bounded_broadcast(home_state_names(municipalities))
     return kept.join(dim, kept.municipio == dim._key, "left").select(
         "source", "row_no", "municipio", "ano_mes", "valor", "codibge", "cdibge6d", "nome_mun", "regiao_turistica"
@@ -107,13 +115,13 @@ def revenue_by_municipality(rows: DataFrame, municipalities: DataFrame) -> DataF
 
 
 def tax_cells(rows: DataFrame) -> DataFrame:
-    """Receita sheet in long form: (source, pos, periodo, imposto, valor), total row and total
+    """Receita sheet in long form: (source, row_no, pos, periodo, imposto, valor), total row and total
     column dropped."""
     long = crosstab_cells(_sheet(rows, "Receita"))
     return long.filter(
         ~F.col("label").eqNullSafe(F.lit(_TOTAL)) & ~F.col("name").eqNullSafe(F.lit(_TOTAL))
     ).select(
-        "source", "pos", F.col("label").alias("periodo"), F.col("name").alias("imposto"),
+        "source", "row_no", "pos", F.col("label").alias("periodo"), F.col("name").alias("imposto"),
         F.col("value").try_cast("decimal(18,2)").alias("valor"),
     )
 
@@ -148,6 +156,21 @@ def tax_share_by_month(rows: DataFrame) -> DataFrame:
     )
 
 
+def all_reports(rows: DataFrame, by_activity: DataFrame) -> DataFrame:
+    """The three sheets as one long table: (source, sheet, row_no, periodo, chave, valor).
+
+    ``chave`` is the subclass code, the municipality or the tax. Crosstab columns without a label and
+    rows without a filled cell give nothing.
+    """
+    filled = rows.where((F.col("sheet") == "CNAE") | F.exists("cells", lambda c: ~_blank(c)))
+    parts = [
+        by_activity.select("source", F.lit("CNAE").alias("sheet"), "row_no", F.col("data").alias("periodo"), F.col("cod_subclasse").alias("chave"), F.col("valor_total").alias("valor")),
+        municipality_cells(filled).select("source", F.lit("Município").alias("sheet"), "row_no", F.col("ano_mes").alias("periodo"), F.col("municipio").alias("chave"), "valor"),
+        tax_cells(filled).select("source", F.lit("Receita").alias("sheet"), "row_no", "periodo", F.col("imposto").alias("chave"), "valor"),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).where((F.col("sheet") == "CNAE") | ~_blank(F.col("periodo")))
+
+
 def revenue_report_totals_check(rows: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """Printed totals against the sum of the detail rows, per workbook, sheet and period.
 

@@ -13,6 +13,7 @@ import io
 import posixpath
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
+#: Rows leave the decoder in parts of this size, so a task holds the packed workbook but not its rows.
+_ROWS_AT_ONCE = 5000
 SHEET_ROWS_SCHEMA = "source string, sheet string, row_no long, cells array<string>"
 
 
@@ -52,6 +55,18 @@ def _sheet_targets(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
     return out
 
 
+def _sheet_rows(zf: zipfile.ZipFile, part: str) -> Iterator[ET.Element]:
+    """The rows of a sheet, read one after another; each is dropped before the next is read."""
+    with zf.open(part) as stream:
+        data = None
+        for event, node in ET.iterparse(stream, ("start", "end")):
+            if event == "start" and node.tag == f"{_MAIN}sheetData":
+                data = node
+            elif event == "end" and node.tag == f"{_MAIN}row":
+                yield node
+                data.clear()
+
+
 def decode_workbook(content: bytes, sheets: Iterable[str] | None = None) -> Iterator[tuple[str, int, list]]:
     """Yield ``(sheet, row_no, cells)`` for the rows of a workbook's sheets (all, or the named)."""
     wanted = set(sheets) if sheets is not None else None
@@ -62,8 +77,9 @@ def decode_workbook(content: bytes, sheets: Iterable[str] | None = None) -> Iter
         for name, part in _sheet_targets(zf):
             if wanted is not None and name not in wanted:
                 continue
-            root = ET.fromstring(zf.read(part))
-            for row in root.iter(f"{_MAIN}row"):
+            number = 0
+            for row in _sheet_rows(zf, part):
+                number = int(row.get("r", number + 1))
                 values: dict[int, str | None] = {}
                 last = 0
                 for c in row.iter(f"{_MAIN}c"):
@@ -85,21 +101,17 @@ def decode_workbook(content: bytes, sheets: Iterable[str] | None = None) -> Iter
                         value = v.text
                     values[col] = value if value != "" else None
                 width = max(values) if values else 0
-                yield name, int(row.get("r")), [values.get(i) for i in range(1, width + 1)]
+                yield name, number, [values.get(i) for i in range(1, width + 1)]
 
 
 def _decode_batches(batches, sheets: Sequence[str] | None, path_col: str, content_col: str):
     import pandas as pd
 
     for batch in batches:
-        out = {"source": [], "sheet": [], "row_no": [], "cells": []}
         for path, content in zip(batch[path_col], batch[content_col]):
-            for sheet, row_no, cells in decode_workbook(content, sheets):
-                out["source"].append(path)
-                out["sheet"].append(sheet)
-                out["row_no"].append(row_no)
-                out["cells"].append(cells)
-        yield pd.DataFrame(out)
+            rows = ((path, *row) for row in decode_workbook(content, sheets))
+            while part := list(islice(rows, _ROWS_AT_ONCE)):
+                yield pd.DataFrame(part, columns=["source", "sheet", "row_no", "cells"])
 
 
 def decode_workbooks(files: DataFrame, sheets: Sequence[str] | None = None, path_col: str = "path",

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "movements", "providers", "workbook_rows", "municipalities", "activity_outline", "occupations",
-    "movement_types", "tourism_activities", "indicators", "series_responses",
+    "movement_types", "tourism_activities", "indicators", "series_responses", "movement_snapshots", "provider_snapshots",
 )
 
 
