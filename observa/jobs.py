@@ -17,7 +17,7 @@ from observa.functions import reverse_sign
 from observa.plans import classification, dashboard, labor, registry, revenue, services, wellbeing
 from observa.session import ensure_checkpoint_dir, new_run_folder, storage_root
 from observa.sources.delimited import CSV_WRITE_OPTIONS, publish_delimited, read_snapshot, write_delimited, write_snapshot
-from observa.sources.movement_text import path_below, scan_movement_text
+from observa.sources.movement_text import path_below, scan_movement_archives, scan_movement_text
 from observa.sources.series import scan_series
 from observa.sources.tables import read_table
 from observa.sources.text_records import scan_delimited
@@ -78,6 +78,14 @@ def labor_ledger_from_text(spark: SparkSession, files_dir: str, run_date: str |
     return read_snapshot(spark, out, run_date)
 
 
+def labor_ledger_from_archives(spark: SparkSession, files_dir: str, run_date: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """The same ledger from the movement files in the zip archives below ``files_dir``."""
+    run_date = run_date or _today()
+    out = out_dir or f"{storage_root(spark)}/labor_ledger_from_archives"
+    write_snapshot(labor.labor_ledger(scan_movement_archives(spark, files_dir, labor.MOVEMENT_DATA_COLUMNS)), out, run_date)
+    return read_snapshot(spark, out, run_date)
+
+
 def balance_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How later deliveries revised each month's job balance per state."""
     return labor.balance_revisions(_ledger(spark, tables_dir))
@@ -103,7 +111,7 @@ def labor_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _reader(spark, tables_dir)
     return labor.labor_fact(
         _ledger(spark, tables_dir), t("movement_types"), t("occupations"), t("municipalities"),
-        t("activity_outline"), _hierarchy(spark, tables_dir),
+        t("activity_outline"),
     )
 
 
@@ -127,7 +135,7 @@ def labor_fact_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _reader(spark, tables_dir)
     return labor.fact_lookups(
         _ledger(spark, tables_dir), t("movement_types"), t("occupations"), t("municipalities"),
-        t("activity_outline"), _hierarchy(spark, tables_dir),
+        t("activity_outline"),
     )
 
 
@@ -523,21 +531,29 @@ def provider_contact_components(spark: SparkSession, tables_dir: str) -> DataFra
 # --- streaming ---------------------------------------------------------------------------------
 
 
-def movement_balance_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly balance per municipality kept by a stream over the movement table's file."""
+def _table_files(tables_dir: str, name: str) -> str:
+    """A pattern for one table, stored as a file or as a folder of part files; streams take no plain file."""
+    return f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
+def movement_balance_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Monthly balance per municipality kept by a stream over the movement table's files.
+
+    With the ``work_dir`` of an earlier run, the stream goes on where that one stopped.
+    """
     return streams.movement_balance_stream(
-        spark, tables_dir, new_run_folder(spark, "movement_balance_stream"), file_pattern="movements.parquet"
+        spark, _table_files(tables_dir, "movements"), work_dir or new_run_folder(spark, "movement_balance_stream")
     )
 
 
-def ledger_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ledger built by streaming ingest of the movement table's file (quarantine alongside)."""
+def ledger_stream_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Ledger built by streaming ingest of the movement table's files (quarantine alongside).
+
+    With the ``work_dir`` of an earlier run, the stream goes on where that one stopped.
+    """
     ledger = streams.ledger_stream_ingest(
-        spark,
-        tables_dir,
-        read_table(spark, tables_dir, "municipalities"),
-        new_run_folder(spark, "ledger_stream_ingest"),
-        file_pattern="movements.parquet",
+        spark, _table_files(tables_dir, "movements"), read_table(spark, tables_dir, "municipalities"),
+        work_dir or new_run_folder(spark, "ledger_stream_ingest"),
     )
     return ledger.select("source_file", "line_no", "tipo", "competenciamov", "municipio", "saldomovimentacao", "tipomovimentacao")
 
@@ -621,7 +637,6 @@ def labor_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     ledger = read_snapshot(spark, f"{out_dir}/ledger", run_date)
     fact = labor.labor_fact(
         ledger, t("movement_types"), t("occupations"), t("municipalities"), t("activity_outline"),
-        _hierarchy(spark, tables_dir),
     )
     fact.write.mode("overwrite").partitionBy("competenciamov").parquet(f"{out_dir}/fact")
     balances = {

@@ -12,13 +12,13 @@ from observa.operators.relational import bounded_broadcast, first_per_key
 HIERARCHY_LEVELS = ("secao", "divisao", "grupo", "classe")
 
 
-def activity_hierarchy(outline: DataFrame) -> DataFrame:
-    """One row per subclass with the section, division, group and class above it.
+def subclass_listings(outline: DataFrame) -> DataFrame:
+    """Every subclass row of the outline with the section, division, group and class above it.
 
     The outline holds one level per row, in ``row_no`` order. Each level's code and name are
     carried down to the rows below until the next row of that level (a forward fill), so a
-    subclass takes the nearest level rows above it. A code seen twice keeps its first row.
-    The outline is a fixed-size classification, so one ordered window over it is cheap.
+    subclass takes the nearest level rows above it. The outline is a fixed-size classification, so one
+    ordered window over it is cheap.
     """
     w = Window.orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
     cols = []
@@ -27,14 +27,18 @@ def activity_hierarchy(outline: DataFrame) -> DataFrame:
         setter = F.when(F.col(level).isNotNull(), F.struct(F.col(level).alias("c"), F.col("denominacao").alias("n")))
         cols.append(F.last(setter, ignorenulls=True).over(w).alias("_" + level))
     filled = outline.select("row_no", "subclasse", "denominacao", *cols).filter(F.col("subclasse").isNotNull())
-    filled = first_per_key(filled.withColumn("codigo", normalize_code("subclasse")), ["codigo"], ["row_no"])
-    out = [F.col("codigo"), sentence_case("denominacao").alias("denominacao")]
+    out = ["row_no", normalize_code("subclasse").alias("codigo"), sentence_case("denominacao").alias("denominacao")]
     for level in HIERARCHY_LEVELS:
         out.append(F.col(f"_{level}.c").alias(level))
         out.append(sentence_case(F.col(f"_{level}.n")).alias(f"{level}_nome"))
     return filled.select(*out)
 
 
+def activity_hierarchy(outline: DataFrame) -> DataFrame:
+    """One row per subclass code with the levels above it; a code listed twice keeps its first row."""
+    return first_per_key(subclass_listings(outline), ["codigo"], ["row_no"]).drop("row_no")
+
+
 def tourism_lookup(taxonomy: DataFrame) -> DataFrame:
     """Taxonomy code -> activity; a code under several activities takes the smallest one."""
     return (

@@ -30,13 +30,13 @@ from observa.functions import (
     movement_class,
     movement_tag,
     movement_weight,
-    normalize_code,
     pad_code,
     reverse_sign,
     whole_number,
     year_of_month,
 )
 from observa.operators.relational import bounded_broadcast, join_null_safe, smallest_per_key, top_n
+from observa.plans.classification import subclass_listings
 
 # The coded movement attributes: every input column except the file and line.
 MOVEMENT_DATA_COLUMNS = (
@@ -180,11 +180,9 @@ def fact_labels(ledger: DataFrame) -> DataFrame:
     return ledger.select("source_file", "line_no", *[e.alias(n) for n, e in label_columns().items()])
 
 
-def outline_sections(outline: DataFrame, hierarchy: DataFrame) -> DataFrame:
-    """Every outline subclass listing (code without punctuation) with its section and name."""
-    sections = hierarchy.select(F.col("codigo").alias("_hc"), "secao", "secao_nome")
-    listings = outline.filter(F.col("subclasse").isNotNull()).select(normalize_code("subclasse").alias("_code"))
-    return listings.join(F.broadcast(sections.dropDuplicates(["_hc"])), F.col("_code") == F.col("_hc"), "left").drop("_hc")
+def outline_sections(outline: DataFrame) -> DataFrame:
+    """Every outline subclass listing (code without punctuation) with the section above it and its name."""
+    return subclass_listings(outline).select(F.col("codigo").alias("_code"), "secao", "secao_nome")
 
 
 def fact_lookups(
@@ -193,7 +191,6 @@ def fact_lookups(
     occupations: DataFrame,
     municipalities: DataFrame,
     outline: DataFrame,
-    hierarchy: DataFrame,
 ) -> DataFrame:
     """Movement type, occupation, municipality and activity section of each ledger line.
 
@@ -203,7 +200,7 @@ def fact_lookups(
     types = bounded_broadcast(movement_types.select(F.col("codigo").alias("_t"), F.col("descricao").alias("tipo_descricao")))
     occ = bounded_broadcast(occupations.select(F.col("codigo").alias("_o"), F.col("titulo").alias("cbo")))
     mun = bounded_broadcast(municipalities.select(F.col("cdibge6d").alias("_m"), F.col("nome_mun").alias("nome_municipio")))
-    sec = bounded_broadcast(outline_sections(outline, hierarchy))
+    sec = bounded_broadcast(outline_sections(outline))
     return (
         ledger.select("source_file", "line_no", "tipomovimentacao", "cbo2002ocupacao", "municipio", "subclasse")
         .join(types, F.col("tipomovimentacao") == F.col("_t"), "left")
@@ -220,7 +217,6 @@ def labor_fact(
     occupations: DataFrame,
     municipalities: DataFrame,
     outline: DataFrame,
-    hierarchy: DataFrame,
 ) -> DataFrame:
     """The full dashboard fact: each coded attribute replaced by its display label, with the
     bands, parsed numbers and lookups the dashboard filters on.
@@ -259,7 +255,7 @@ def labor_fact(
             F.col("cdibge6d").alias("_m"), F.col("nome_mun").alias("nome_municipio"), "regiao_turistica"
         )
     )
-    sec = bounded_broadcast(outline_sections(outline, hierarchy))
+    sec = bounded_broadcast(outline_sections(outline))
     return (
         base.join(types, F.col("tipomovimentacao") == F.col("_t"), "left")
         .join(occ, F.col("cbo2002ocupacao") == F.col("_o"), "left")
