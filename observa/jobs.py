@@ -20,7 +20,7 @@ from observa.sources.delimited import CSV_WRITE_OPTIONS, publish_delimited, read
 from observa.sources.movement_text import path_below, scan_movement_archives, scan_movement_text
 from observa.sources.series import scan_series
 from observa.sources.tables import read_table
-from observa.sources.text_records import scan_delimited
+from observa.sources.text_records import scan_delimited, scan_parts
 from observa.sources.workbooks import scan_workbooks
 from observa.streaming import movements as streams
 
@@ -394,6 +394,11 @@ def tourism_revenue_and_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rev.join(jobs_, ["atividade", "mes"], "full").select("atividade", "mes", "valor_total", "contribuintes", "saldo")
 
 
+def activity_report_from_parts(spark: SparkSession, files_dir: str, hierarchy: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """The activity revenue report from one long export in numbered part files below ``files_dir``."""
+    return published(revenue.activity_report_from_lines(scan_parts(spark, files_dir), hierarchy), "activity_report_from_parts.csv", out_dir)
+
+
 def load_tax_workbooks(spark: SparkSession, files_dir: str, hierarchy: DataFrame, municipalities: DataFrame, out_dir: str | None = None) -> DataFrame:
     """All three reports of every tax workbook below ``files_dir`` as one long table.
 

@@ -20,6 +20,21 @@ def forward_fill(df: DataFrame, cols: Sequence[str], partition: Sequence[str], o
     return df.withColumns({c: F.last(F.col(c), ignorenulls=True).over(w) for c in cols})
 
 
+def forward_fill_ranges(df: DataFrame, cols: Sequence[str], order: str, rows_per_range: int = 1_000_000) -> DataFrame:
+    """The same over one huge table without partitions, numbered by the whole-number column ``order``.
+
+    The table is filled within ranges of that number, so no task holds it all; then each range takes over
+    the last values before it, from a table with one row per range.
+    """
+    ranged = df.withColumn("_range", F.expr(f"`{order}` div {rows_per_range}"))
+    inside = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ranged.groupBy("_range").agg(*[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(c) for c in cols])
+    carried = ends.select("_range", *[F.last(c, ignorenulls=True).over(before).alias(f"_carried_{k}") for k, c in enumerate(cols)])
+    filled = ranged.withColumns({c: F.last(c, ignorenulls=True).over(inside) for c in cols}).join(carried, "_range")
+    return filled.withColumns({c: F.coalesce(c, f"_carried_{k}") for k, c in enumerate(cols)}).select(df.columns)
+
+
 def unband(df: DataFrame, marker: Column, value: Column, out: str, partition: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Banded report: a marker row opens a band whose value applies to the rows below it, up to
     the next marker. Adds ``out`` (null before the first marker) and drops the marker rows."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from observa import domain
 from observa.functions import fold_accents, pad_code, replace_values
 from observa.operators.relational import bounded_broadcast
-from observa.operators.reshape import cell, crosstab_cells, header_labels, unband
+from observa.operators.reshape import cell, crosstab_cells, forward_fill_ranges, header_labels, unband
 
 _TOTAL = domain.TOTAL_LABEL
 
@@ -51,9 +51,8 @@ def activity_report_rows(rows: DataFrame, marker: F.Column | None = None) -> Dat
     return unband(sheet, marker if marker is not None else period_marker(), F.col("c1"), "data", ["source"], ["row_no"])
 
 
-def revenue_by_activity(rows: DataFrame, hierarchy: DataFrame, marker: F.Column | None = None) -> DataFrame:
-    """One row per subclass detail and period with revenue, taxpayers and section name."""
-    banded = activity_report_rows(rows, marker)
+def report_details(banded: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """Detail rows of an activity report whose rows have their period, with parsed values and section name."""
     details = banded.filter(
         F.col("data").isNotNull()
         & F.col("c2").isNotNull()
@@ -61,16 +60,30 @@ def revenue_by_activity(rows: DataFrame, hierarchy: DataFrame, marker: F.Column
         & ~F.col("c1").eqNullSafe(F.lit(domain.ACTIVITY_REPORT_HEADER))
     )
     sections = bounded_broadcast(hierarchy.select(F.col("codigo").alias("_code"), F.col("secao_nome").alias("atividade")))
-    return details.join(sections, pad_code("c1", 7) == F.col("_code"), "left").select(
-        "source",
-        "row_no",
-        F.col("c1").alias("cod_subclasse"),
-        F.col("c2").alias("subclasse"),
-        F.col("c3").try_cast("decimal(18,2)").alias("valor_total"),
-        F.col("c4").try_cast("bigint").alias("qtd_contribuintes"),
-        "data",
-        "atividade",
-    )
+    return details.join(sections, pad_code("c1", 7) == F.col("_code"), "left").withColumns({
+        "cod_subclasse": F.col("c1"),
+        "subclasse": F.col("c2"),
+        "valor_total": F.col("c3").try_cast("decimal(18,2)"),
+        "qtd_contribuintes": F.col("c4").try_cast("bigint"),
+    })
+
+
+REPORT_COLUMNS = ("cod_subclasse", "subclasse", "valor_total", "qtd_contribuintes", "data", "atividade")
+
+
+def revenue_by_activity(rows: DataFrame, hierarchy: DataFrame, marker: F.Column | None = None) -> DataFrame:
+    """One row per subclass detail and period with revenue, taxpayers and section name."""
+    return report_details(activity_report_rows(rows, marker), hierarchy).select("source", "row_no", *REPORT_COLUMNS)
+
+
+def activity_report_from_lines(lines: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """The same from one long report, given as ``linha`` (its lines' numbers) and ``cells``.
+
+    A period holds for all lines below it up to the next one, however far that is.
+    """
+    cut = lines.select("linha", *[cell(i).alias(f"c{i}") for i in range(1, 5)], "cells")
+    marked = cut.withColumn("marker", F.coalesce(period_marker(), F.lit(False))).withColumn("data", F.when(F.col("marker"), F.col("c1")))
+    return report_details(forward_fill_ranges(marked, ["data"], "linha").where("not marker"), hierarchy).select("linha", *REPORT_COLUMNS)
 
 
 def home_state_names(municipalities: DataFrame) -> DataFrame:

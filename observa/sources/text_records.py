@@ -82,6 +82,31 @@ def _name(text: Column) -> Column:
     return fold_accents(F.lower(F.trim(text)), "áàâãéêíóôõúüç", "aaaaeeiooouuc")
 
 
+def with_fields(records: DataFrame) -> DataFrame:
+    """Records of ``;``-separated text with their ``fields``: texts as written, without their quotes."""
+    separators = F.octet_length("value") - F.octet_length(F.replace("value", F.lit(";"), F.lit("")))
+    widest = records.agg(F.max(separators)).first()[0] or 0
+    names = [f"f{k}" for k in range(widest + 1)]
+    parsed = F.from_csv(F.regexp_replace("value", r"\r\z", ""), ", ".join(f"{n} string" for n in names), {"sep": ";", "quote": '"', "escape": '"', "multiLine": "true"})
+    return records.withColumn("row", parsed).withColumn("fields", F.array(*[f"row.{n}" for n in names])).drop("row")
+
+
+def scan_parts(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
+    """``linha, cells`` of one long ``;``-separated text that comes in numbered part files.
+
+    Parts are in the order of the last number in their names. Records are numbered from 1 across all parts,
+    blank ones included; blank records give no row. An empty field is null.
+    """
+    records = scan_records(spark, root, glob=glob)
+    number = F.element_at(F.regexp_extract_all("source_file", F.lit(r"(\d+)")), -1).cast("long")
+    # One row per part, so a single running sum is small.
+    parts = records.groupBy("source_file").agg(F.max("record").alias("n")).select(
+        "source_file", F.coalesce(F.sum("n").over(Window.orderBy(number, "source_file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before")
+    )
+    filled = with_fields(records.where("value not in ('', '\\r')")).join(parts, "source_file")
+    return filled.select((F.col("before") + F.col("record")).cast("long").alias("linha"), F.transform("fields", lambda f: F.nullif(f, F.lit(""))).alias("cells"))
+
+
 def scan_delimited(spark: SparkSession, root: str, columns: Mapping[str, str], glob: str = "*", null_tokens: Iterable[str] = ()) -> DataFrame:
     """``source_file, row_no`` and ``columns`` of every data row in the ``;``-separated files below ``root``.
 
@@ -90,11 +115,8 @@ def scan_delimited(spark: SparkSession, root: str, columns: Mapping[str, str], g
     row 1. Fields are text as written; an empty one is null, and so are ``null_tokens``. Blank rows count but
     are left out.
     """
-    lines = scan_records(spark, root, glob=glob).withColumn("value", F.regexp_replace("value", r"\r\z", ""))
-    widest = lines.where("record = 1").agg(F.max(F.octet_length("value") - F.octet_length(F.replace("value", F.lit(";"), F.lit(""))))).first()[0] or 0
-    schema = ", ".join(f"f{k} string" for k in range(widest + 1))
-    parsed = F.from_csv("value", schema, {"sep": ";", "quote": '"', "escape": '"', "multiLine": "true"})
-    rows = lines.where("value <> ''").select("source_file", "record", parsed.alias("row")).select("source_file", "record", F.array(*[f"row.f{k}" for k in range(widest + 1)]).alias("fields"))
+    records = scan_records(spark, root, glob=glob)
+    rows = with_fields(records.where("value not in ('', '\\r')"))
     names = F.transform("fields", _name)
     headers = rows.where("record = 1").select("source_file", F.array(*[F.coalesce(F.array_position(names, _name(F.lit(text))), F.lit(0)).cast("int") for text in columns.values()]).alias("places"))
     bound = rows.where("record > 1").join(headers, "source_file")

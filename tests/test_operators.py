@@ -144,3 +144,14 @@ def test_blank_rows_and_repeated_headers(spark):
     sheet = spark.createDataFrame(rows, "source string, sheet string, row_no long, cells array<string>")
     assert {r.row_no: r.record["Valor"] for r in rows_as_records(sheet).collect()} == {2: None, 3: "1"}
     assert {r.name for r in crosstab_cells(sheet).collect()} == {None, "a"}
+
+
+def test_fill_in_ranges_equals_the_plain_window(spark):
+    from observa.operators.reshape import forward_fill, forward_fill_ranges
+
+    pick = random.Random(6)
+    rows = [(k, pick.choice([None] * 9 + ["a", "b"]), pick.choice([None] * 30 + [1, 2])) for k in range(5, 400)]
+    table = spark.createDataFrame(rows, "n long, x string, y int").withColumn("one", F.lit(1))
+    plain = {tuple(r) for r in forward_fill(table, ["x", "y"], ["one"], ["n"]).collect()}
+    for size in (1, 7, 1000):
+        assert {tuple(r) for r in forward_fill_ranges(table, ["x", "y"], "n", size).collect()} == plain
