@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from observa import domain
 from observa.functions import reverse_sign
 from observa.plans import classification, dashboard, labor, registry, revenue, services, wellbeing
 from observa.session import ensure_checkpoint_dir, new_run_folder, storage_root
@@ -33,8 +34,11 @@ def _movements(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, d, "movements")
 
 
-def _ledger(spark: SparkSession, d: str) -> DataFrame:
-    return labor.labor_ledger(_movements(spark, d))
+def _ledger(spark: SparkSession, d: str, movement_types: tuple[int, ...] | None = None) -> DataFrame:
+    """The ledger, or its lines of some movement types. As copies of a line are equal, these are chosen
+    before the shuffle that drops copies."""
+    lines = _movements(spark, d)
+    return labor.labor_ledger(lines if movement_types is None else lines.where(F.col("tipomovimentacao").isin(*movement_types)))
 
 
 def _reader(spark: SparkSession, d: str):
@@ -225,7 +229,7 @@ def admissions_by_age_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dismissal_reason_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each dismissal type per month and state."""
-    return labor.dismissal_reason_share(_ledger(spark, tables_dir), read_table(spark, tables_dir, "movement_types"))
+    return labor.dismissal_reason_share(_ledger(spark, tables_dir, domain.DISMISSAL_CODES), read_table(spark, tables_dir, "movement_types"))
 
 
 def exclusion_rate_by_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,44 +244,44 @@ def balance_by_establishment_size(spark: SparkSession, tables_dir: str) -> DataF
 
 def tourism_share_of_hiring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of tourism activities in hirings per municipality and year."""
-    return labor.tourism_share_of_hiring(_ledger(spark, tables_dir), read_table(spark, tables_dir, "tourism_activities"))
+    return labor.tourism_share_of_hiring(_ledger(spark, tables_dir, domain.ADMISSION_CODES), read_table(spark, tables_dir, "tourism_activities"))
 
 
 def top_activities_by_hiring_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 activity subclasses with most net hirings in each month."""
-    return labor.top_activities_by_hiring_month(_ledger(spark, tables_dir), _hierarchy(spark, tables_dir))
+    return labor.top_activities_by_hiring_month(_ledger(spark, tables_dir, domain.ADMISSION_CODES), _hierarchy(spark, tables_dir))
 
 
 def top_hiring_occupations_by_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 occupations with most net hirings per municipality and year."""
     return labor.top_hiring_occupations_by_municipality(
-        _ledger(spark, tables_dir), read_table(spark, tables_dir, "occupations")
+        _ledger(spark, tables_dir, domain.ADMISSION_CODES), read_table(spark, tables_dir, "occupations")
     )
 
 
 def pay_median_by_occupation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact median and mean hiring pay per occupation and year."""
-    return labor.pay_median_by_occupation(_ledger(spark, tables_dir))
+    return labor.pay_median_by_occupation(_ledger(spark, tables_dir, domain.ADMISSION_CODES))
 
 
 def pay_by_tourism_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact median and mean hiring pay per tourism activity and year."""
-    return labor.pay_by_tourism_activity(_ledger(spark, tables_dir), read_table(spark, tables_dir, "tourism_activities"))
+    return labor.pay_by_tourism_activity(_ledger(spark, tables_dir, domain.ADMISSION_CODES), read_table(spark, tables_dir, "tourism_activities"))
 
 
 def pay_quantiles_by_activity_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based pay quartiles and 90th percentile per subclass and year."""
-    return labor.pay_quantiles_by_activity_approx(_ledger(spark, tables_dir))
+    return labor.pay_quantiles_by_activity_approx(_ledger(spark, tables_dir, domain.ADMISSION_CODES))
 
 
 def distinct_occupations_by_municipality_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct hired occupations per municipality and year."""
-    return labor.distinct_occupations_by_municipality_approx(_ledger(spark, tables_dir))
+    return labor.distinct_occupations_by_municipality_approx(_ledger(spark, tables_dir, domain.ADMISSION_CODES))
 
 
 def average_pay_by_schooling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean, count and exact total of hiring pay per schooling, sex and year."""
-    return labor.average_pay_by_schooling(_ledger(spark, tables_dir))
+    return labor.average_pay_by_schooling(_ledger(spark, tables_dir, domain.ADMISSION_CODES))
 
 
 def ledger_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
