@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from observa import domain
 from observa.functions import reverse_sign
-from observa.plans import classification, dashboard, labor, registry, revenue, services, wellbeing
+from observa.plans import classification, dashboard, labor, registry, revenue, services, tourism, wellbeing
 from observa.session import ensure_checkpoint_dir, new_run_folder, storage_root
 from observa.sources.delimited import CSV_WRITE_OPTIONS, publish_delimited, read_snapshot, write_delimited, write_snapshot
 from observa.sources.movement_text import path_below, scan_movement_archives, scan_movement_text
@@ -183,6 +183,27 @@ def tourism_jobs_by_region_month(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def tourism_jobs_cube(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tourism jobs for every choice of the dashboard's filters, stored by month in place of an earlier cube."""
+    out = out_dir or f"{storage_root(spark)}/tourism_jobs_cube"
+    cube = tourism.tourism_jobs_cube(
+        _ledger(spark, tables_dir), read_table(spark, tables_dir, "municipalities"), read_table(spark, tables_dir, "tourism_activities")
+    )
+    # Dealt by month, so that each month is one file.
+    cube.repartition("competenciamov").write.mode("overwrite").partitionBy("competenciamov").parquet(out)
+    return spark.read.schema(cube.schema).parquet(out).select(cube.columns)
+
+
+def tourism_jobs_seasonally_adjusted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly tourism job balance per tourist region without its usual season."""
+    return tourism.seasonally_adjusted(tourism_jobs_by_region_month(spark, tables_dir))
+
+
+def final_balance_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Job balance per state and month as it will stand once late lines have arrived."""
+    return tourism.final_balance_estimate(_ledger(spark, tables_dir))
+
+
 def balance_by_section_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines and balance per economic section and month."""
     return labor.balance_by_section_month(_ledger(spark, tables_dir), _hierarchy(spark, tables_dir))

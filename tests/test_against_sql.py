@@ -5,7 +5,7 @@ import os
 import pytest
 
 from observa import jobs
-from observa.plans import dashboard_sql, indicators_sql, labor_sql, registry_sql, revenue_sql, snapshots_sql
+from observa.plans import dashboard_sql, indicators_sql, labor_sql, registry_sql, revenue_sql, snapshots_sql, tourism_sql
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -65,6 +65,9 @@ CASES = {
     "wellbeing_change": (jobs.wellbeing_change, indicators_sql.WELLBEING_CHANGE_SQL),
     "services_series": (jobs.services_series, indicators_sql.SERVICES_SERIES_SQL),
     "services_index_yoy": (jobs.services_index_yoy, indicators_sql.SERVICES_INDEX_YOY_SQL),
+    "tourism_jobs_cube": (jobs.tourism_jobs_cube, tourism_sql.TOURISM_JOBS_CUBE_SQL),
+    "tourism_jobs_seasonally_adjusted": (jobs.tourism_jobs_seasonally_adjusted, tourism_sql.SEASONALLY_ADJUSTED_SQL),
+    "final_balance_estimate": (jobs.final_balance_estimate, tourism_sql.FINAL_BALANCE_ESTIMATE_SQL),
     "ledger_snapshot_diff": (jobs.ledger_snapshot_diff, snapshots_sql.LEDGER_SNAPSHOT_DIFF_SQL),
     "provider_registry_changes": (jobs.provider_registry_changes, snapshots_sql.PROVIDER_REGISTRY_CHANGES_SQL),
     "dashboard_files": (jobs.dashboard_files, dashboard_sql.DASHBOARD_FILES_SQL),
