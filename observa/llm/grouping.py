@@ -15,11 +15,14 @@ from observa.session import ensure_checkpoint_dir
 def candidate_groups(keys: DataFrame) -> DataFrame:
     """``id, group`` for ids that share a key, directly or through others, from ``id, key`` rows.
 
-    Each id is linked to the smallest id of its key only, so a key held by many ids costs one row each.
+    An id is linked to the smallest id it shares a key with, and only that one is linked to the smallest
+    ids of the other keys. Ids that share many keys then have few links, as most have the same smallest id.
     """
     smallest = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    stars = keys.join(smallest, "key").select("id", F.col("first").alias("key")).distinct()
-    return connected_components(stars, "id", "key").select("id", F.col("component").alias("group"))
+    # An id has a bounded number of keys.
+    met = keys.join(smallest, "key").groupBy("id").agg(F.min("first").alias("low"), F.collect_set("first").alias("firsts"))
+    links = met.select("id", F.col("low").alias("key")).union(met.select("low", "firsts").distinct().select("low", F.explode("firsts"))).distinct()
+    return connected_components(links, "id", "key").select("id", F.col("component").alias("group"))
 
 
 def in_blocks(members: DataFrame, block_rows: int) -> DataFrame:

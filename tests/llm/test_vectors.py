@@ -27,3 +27,17 @@ def test_near_vectors_find_nine_links_of_ten(spark):
     assert (got <= links).all() and got.sum() >= 0.9 * links.sum()
     assert found[900].component_id == 0 and not found[900].kept
     assert all(found[k].n_links == 0 and found[k].kept for k in (901, 902, 903))
+
+
+def test_groups_are_those_of_all_shared_keys(spark):
+    from observa.llm.grouping import candidate_groups
+
+    random = np.random.default_rng(5)
+    pairs = {(int(i), int(k)) for i, k in zip(random.integers(0, 120, 260), random.integers(0, 130, 260))}
+    group = {i: i for i, _ in pairs}
+    for _ in range(30):
+        for i, k in pairs:
+            group[i] = min(group[j] for j, other in pairs if other == k or j == i)
+    alone = {i for i in group if not any(j != i and k == other for j, k in pairs for i_, other in pairs if i_ == i)}
+    found = {r.id: r.group for r in candidate_groups(spark.createDataFrame(list(pairs), "id long, key long")).collect()}
+    assert found == {i: g for i, g in group.items() if i not in alone}
