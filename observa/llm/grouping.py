@@ -33,12 +33,30 @@ def in_blocks(members: DataFrame, block_rows: int) -> DataFrame:
     different blocks there, and rows of one block where ``own`` is true.
     """
     sizes = members.groupBy("group").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
-    dealt = members.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    return pair_blocks(members.join(sizes, "group"))
+
+
+def pair_blocks(members: DataFrame) -> DataFrame:
+    """``in_blocks`` for members that hold the number of ``blocks`` of their group."""
+    dealt = members.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     low, high = F.least("block", "other"), F.greatest("block", "other")
     return dealt.withColumn("cell", F.concat_ws(":", "group", low, high)).withColumn("own", low == high).drop("blocks", "other")
 
 
+def whole_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of batches sorted by ``cell``, cut anew so that no cell is spread over two."""
+    held = None
+    for rows in batches:
+        rows = rows if held is None else pd.concat([held, rows], ignore_index=True)
+        last = rows.cell.to_numpy() == rows.cell.iat[-1]
+        held = rows[last]
+        if not last.all():
+            yield rows[~last]
+    if held is not None:
+        yield held
+
+
 def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The rows of each cell from batches that are sorted by ``cell``."""
     held: list[pd.DataFrame] = []

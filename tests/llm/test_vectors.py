@@ -41,3 +41,28 @@ def test_groups_are_those_of_all_shared_keys(spark):
     alone = {i for i in group if not any(j != i and k == other for j, k in pairs for i_, other in pairs if i_ == i)}
     found = {r.id: r.group for r in candidate_groups(spark.createDataFrame(list(pairs), "id long, key long")).collect()}
     assert found == {i: g for i, g in group.items() if i not in alone}
+
+
+def test_pairs_that_share_many_cells_count_once(spark, monkeypatch):
+    """One family of near copies among 10,000 others, in blocks far smaller than the family."""
+    from observa.llm import lattice
+
+    monkeypatch.setattr(lattice, "BLOCK_ROWS", 150)
+    random = np.random.default_rng(3)
+    v = random.normal(size=(10_000, 32))
+    v[:400] = v[0] + random.normal(size=(400, 32)) * 0.2
+    unit = v / np.linalg.norm(v, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(1) - 1
+    found = {r.vec_id: r for r in near_vectors(spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(v)], "vec_id long, embedding array<double>")).collect()}
+    got = np.array([found[k].n_links for k in range(len(v))])
+    assert (got <= links).all() and got.sum() >= 0.95 * links.sum()
+
+
+def test_lattice_cells_do_not_run_together():
+    from observa.llm.lattice import lattice_keys
+
+    random = np.random.default_rng(4)
+    v = random.normal(size=(10_000, 64))
+    keys = lattice_keys(v / np.linalg.norm(v, axis=1, keepdims=True))
+    sizes = np.unique(keys, return_counts=True)[1]
+    assert (sizes * (sizes - 1) // 2).sum() < 0.01 * len(v) ** 2 / 2
