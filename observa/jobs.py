@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from observa import domain
 from observa.functions import reverse_sign
-from observa.plans import classification, dashboard, labor, registry, revenue, services, tourism, wellbeing
+from observa.plans import classification, dashboard, labor, ledger_history as history, pay_gap, registry, revenue, services, tourism, wellbeing
 from observa.session import ensure_checkpoint_dir, new_run_folder, storage_root
 from observa.sources.delimited import CSV_WRITE_OPTIONS, publish_delimited, read_snapshot, write_delimited, write_snapshot
 from observa.sources.movement_text import path_below, scan_movement_archives, scan_movement_text
@@ -100,6 +100,19 @@ def ledger_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labor.ledger_snapshot_diff(read_table(spark, tables_dir, "movement_snapshots"))
 
 
+def ledger_history(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Versions of every ledger line over the dated deliveries, kept as changes only.
+
+    Deliveries that the ``store`` of an earlier run lacks are added to it; without one, a new store is made.
+    """
+    snapshots = read_table(spark, tables_dir, "movement_snapshots")
+    store = store or new_run_folder(spark, "ledger_history")
+    added = history.added_deliveries(spark, store)
+    for date in sorted({r.data_carga for r in snapshots.select("data_carga").distinct().collect()} - added.keys()):
+        history.add_delivery(spark, store, date, snapshots.where(F.col("data_carga") == F.lit(date)))
+    return history.stored_history(spark, store)
+
+
 def net_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hirings and dismissals that no exclusion has cancelled."""
     return labor.net_movements(_movements(spark, tables_dir))
@@ -300,6 +313,11 @@ def distinct_occupations_by_municipality_approx(spark: SparkSession, tables_dir:
     return labor.distinct_occupations_by_municipality_approx(_ledger(spark, tables_dir, domain.ADMISSION_CODES))
 
 
+def pay_gap_adjusted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly pay of women against men at hiring, as it is and between people alike."""
+    return pay_gap.pay_gap_adjusted(_movements(spark, tables_dir))
+
+
 def average_pay_by_schooling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean, count and exact total of hiring pay per schooling, sex and year."""
     return labor.average_pay_by_schooling(_ledger(spark, tables_dir, domain.ADMISSION_CODES))

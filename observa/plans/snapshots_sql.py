@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what comparisons of dated deliveries return."""
 
-from observa.plans.labor import MOVEMENT_DATA_COLUMNS
+from observa.plans.labor import LEDGER_COLUMNS, MOVEMENT_DATA_COLUMNS
 
 _PAIRS = ", ".join(f"{{'coluna': '{c}', 'a': CAST(a.{c} AS VARCHAR), 'b': CAST(b.{c} AS VARCHAR)}}" for c in MOVEMENT_DATA_COLUMNS)
 
@@ -23,6 +23,29 @@ SELECT data_carga, data_anterior, source_file, line_no, c.coluna, c.a AS valor_a
 FROM changes WHERE c.a IS DISTINCT FROM c.b
 """
 
+_VALUES = ", ".join(c for c in LEDGER_COLUMNS if c not in ("source_file", "line_no"))
+
+LEDGER_HISTORY_SQL = f"""
+WITH dates AS (
+    SELECT data_carga, row_number() OVER (ORDER BY data_carga) AS turn FROM (SELECT DISTINCT data_carga FROM movement_snapshots)
+), lines AS (
+    SELECT DISTINCT * REPLACE (
+        CASE WHEN tipo <> 'EXC' THEN saldomovimentacao WHEN saldomovimentacao IN (1, -1) THEN -saldomovimentacao END AS saldomovimentacao)
+    FROM (SELECT *, regexp_extract(regexp_extract(source_file, '([^/]*)$', 1), '(MOV|FOR|EXC)', 1) AS tipo FROM movement_snapshots
+          WHERE NOT starts_with(regexp_extract(source_file, '([^/]*)$', 1), '~'))
+    WHERE tipo <> ''
+), runs AS (
+    -- Neighbouring deliveries of an unchanged line share the difference of the two counts.
+    SELECT lines.*, turn, turn - row_number() OVER (PARTITION BY source_file, line_no, {_VALUES} ORDER BY turn) AS run
+    FROM lines JOIN dates USING (data_carga)
+), versions AS (
+    SELECT source_file, line_no, min(data_carga) AS valido_de, max(turn) AS last, {_VALUES}
+    FROM runs GROUP BY source_file, line_no, run, {_VALUES}
+)
+SELECT source_file, line_no, valido_de, data_carga AS valido_ate, {_VALUES}
+FROM versions LEFT JOIN dates ON turn = last + 1
+"""
+
 PROVIDER_REGISTRY_CHANGES_SQL = """
 WITH dates AS (
     SELECT data_carga, lag(data_carga) OVER (ORDER BY data_carga) AS data_anterior

@@ -38,6 +38,7 @@ CASES = {
     "pay_median_by_occupation": (jobs.pay_median_by_occupation, labor_sql.PAY_MEDIAN_BY_OCCUPATION_SQL),
     "pay_by_tourism_activity": (jobs.pay_by_tourism_activity, labor_sql.PAY_BY_TOURISM_ACTIVITY_SQL),
     "average_pay_by_schooling": (jobs.average_pay_by_schooling, labor_sql.AVERAGE_PAY_BY_SCHOOLING_SQL),
+    "ledger_history": (jobs.ledger_history, snapshots_sql.LEDGER_HISTORY_SQL),
     "ledger_quarantine": (jobs.ledger_quarantine, labor_sql.LEDGER_QUARANTINE_SQL),
     "activity_hierarchy": (jobs.activity_hierarchy, labor_sql.ACTIVITY_HIERARCHY_SQL),
     "dimension_key_check": (jobs.dimension_key_check, labor_sql.DIMENSION_KEY_CHECK_SQL),
