@@ -51,7 +51,8 @@ class _Tree(HTMLParser):
             closed = CLOSES.get(tag, {"p"})
             while self.tags[self.open[-1]] in closed or (self.tags[self.open[-1]] in INLINE and self._in_closed(closed)):
                 self.open.pop()
-        marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
+        # Marks on the page as a whole tell how it is laid out, not what it holds.
+        marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role") and tag not in ("html", "body"))
         self.parents.append(self.open[-1])
         self.tags.append(tag)
         self.words.append(frozenset(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", marks).lower())))
@@ -72,6 +73,11 @@ class _Tree(HTMLParser):
             if tag in INLINE and self.tags[self.open[depth]] not in INLINE:
                 break
 
+    def parse_marked_section(self, i, report=1):
+        """Sections such as ``<![if x]>`` end at the next ``>`` and hold no text, as in browsers."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
+
     def handle_data(self, data):
         self.pieces.append((self.open[-1], data))
 

@@ -3,7 +3,7 @@
 Fixed forms (e-mail and IP addresses, card and phone numbers) are matched by pattern and checked.
 They also serve as seeds: the two words before a seed make a lexical pattern. Patterns and the
 identifiers that follow them form a graph, scored in turns: a pattern is as good as the mean of its
-instances, an instance as good as its best pattern. Patterns that stay good, with enough different
+instances, an instance as good as the best other pattern it follows, so that no pattern confirms itself. Patterns that stay good, with enough different
 seeds behind them, mark the other identifiers that follow them. Only DataFrame functions are used.
 """
 
@@ -102,9 +102,12 @@ def score_patterns(uses: DataFrame) -> DataFrame:
     for _ in range(TURNS):
         patterns = scored.groupBy("pattern").agg(F.avg("score").alias("confidence"), F.sum("seed").alias("seeds"))
         patterns = patterns.where(F.col("seeds") >= MIN_SEEDS).select("pattern", "confidence")
-        best = edges.join(patterns, "pattern").groupBy("found").agg(F.max("confidence").alias("best"))
-        scored = edges.join(best, "found", "left").withColumn(
-            "score", F.greatest(F.col("seed").cast("double"), F.coalesce("best", F.lit(0.0)))
+        rated = edges.join(patterns, "pattern")
+        best = rated.groupBy("found").agg(F.max(F.struct("confidence", "pattern")).alias("best"))
+        second = rated.join(best, "found").where("pattern <> best.pattern").groupBy("found").agg(F.max("confidence").alias("second"))
+        others = F.when(F.col("best.pattern") == F.col("pattern"), F.col("second")).otherwise(F.col("best.confidence"))
+        scored = edges.join(best, "found", "left").join(second, "found", "left").select(
+            "pattern", "found", "seed", F.greatest(F.col("seed").cast("double"), F.coalesce(others, F.lit(0.0))).alias("score")
         )
     return patterns
 
@@ -116,7 +119,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Columns of ``docs`` with these names are replaced, all others stay.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    found = fixed_forms(docs).withColumn("text_key", F.sha2(F.coalesce("text", F.lit("")), 256))
+    key = "text_key"
+    while key in map(str.lower, docs.columns):
+        key += "_"
+    found = fixed_forms(docs).withColumn(key, F.sha2(F.coalesce("text", F.lit("")), 256))
     fixed = F.concat(*PATTERNS)
     others = F.filter(find_spans(F.col("text"), IDENTIFIER), lambda c: ~F.exists(fixed, lambda s: (s.start < c.end) & (s.end > c.start)))
 
@@ -127,7 +133,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     words = F.regexp_replace(F.regexp_replace("use.span.context", r"[^\x20\x09-\x0D]+@[^\x20\x09-\x0D]+", "@"), "[0-9]+", "0")
     uses = (
         found.where(F.col("text").rlike("[0-9@]"))
-        .select("text_key", F.explode(F.concat(marked(fixed, True), marked(others, False))).alias("use"))
+        .select(F.col(key).alias("text_key"), F.explode(F.concat(marked(fixed, True), marked(others, False))).alias("use"))
         .where("use.span.context <> ''")
         .select(
             "text_key",
@@ -140,11 +146,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         .checkpoint()
     )
     good = score_patterns(uses).where(F.col("confidence") >= MIN_CONFIDENCE)
-    learned = uses.where(~F.col("seed")).join(good, "pattern").groupBy("text_key").agg(F.sort_array(F.collect_set("span")).alias("identifier"))
+    learned = uses.where(~F.col("seed")).join(good, "pattern").groupBy(F.col("text_key").alias(key)).agg(F.sort_array(F.collect_set("span")).alias("identifier"))
     return (
-        found.drop("identifier").join(learned, "text_key", "left")
+        found.drop("identifier").join(learned, key, "left")
         .withColumn("identifier", F.coalesce("identifier", F.expr(f"cast(array() as {SPANS})")))
-        .drop("text_key")
+        .drop(key)
     )
 
 

@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -122,6 +123,46 @@ def test_identifiers_one_word_apart_and_after_email_contexts_are_learned(spark):
     assert [s.found for s in found[61].identifier] == ["77-1234-99"]
 
 
+def test_a_pattern_does_not_confirm_itself(spark):
+    # Made up for the test: five phone numbers and seven order numbers after the same words.
+    texts = [f"x please see +49 30 1234{k:04d} ok" for k in range(5)] + [f"x please see 77-1234-{k:02d} ok" for k in range(7)]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS).withColumn("text_key", F.lit("kept"))
+    rows = find_personal_data(docs).collect()
+    assert not any(r.identifier for r in rows) and sum(len(r.phone) for r in rows) == 5
+    assert {r.text_key for r in rows} == {"kept"}
+
+
+def test_fixed_forms_equal_plain_searches(spark):
+    forms = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def passes(kind, found):
+        digits = [int(d) for d in found if d.isdigit()]
+        if kind == "ip":
+            return all(int(part) <= 255 for part in found.split("."))
+        if kind == "card":
+            return 13 <= len(digits) <= 19 and sum(d if k % 2 == 0 else d * 2 - 9 * (d > 4) for k, d in enumerate(reversed(digits))) % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
+
+    pick = random.Random(8)
+    pieces = ["1", "25", "4111 1111 1111 1111", "300", ".", ".", "@", "a", "b-c", "+", " ", "-", "(", "\n", "é", "😀", "1.2.3.4", "+49 30 1234567"]
+    texts = ["".join(pick.choice(pieces) for _ in range(pick.randrange(40))) for _ in range(800)]
+    for row in find_personal_data(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect():
+        for kind, form in forms.items():
+            assert [(s.start, s.end) for s in row[kind]] == [m.span() for m in re.finditer(form, row.text) if passes(kind, m[0])], (kind, row.text)
+
+
+def test_page_marks_and_unknown_sections_do_no_harm(spark):
+    page = '<html class="ad"><body class="home has-sidebar"><![foo[x]]><div><p>Old stones lie in the river.</p></div><![if x]><nav>Menu</nav></body></html>'
+    pages = spark.createDataFrame([(1, page), (2, None), (3, "<![")], "page_id long, html string")
+    found = {r.page_id: r.text for r in extract_text(pages, train(pages)).collect()}
+    assert found[1] == "Old stones lie in the river." and found[2] == ""
+
+
 def test_quality_rules_keep_good_texts(spark):
     pick = random.Random(2)
     good = [" ".join(pick.choice(["river", "stone", "old", "the", "and", "house"]) + str(pick.randrange(9)) for _ in range(80)) for _ in range(40)]
