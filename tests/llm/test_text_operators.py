@@ -56,6 +56,13 @@ def test_chat_survives_control_strings(spark):
     assert found[2].turns_sha256 == hashlib.sha256(b"\n\n").hexdigest() and found[None].loss_chars == 1
 
 
+def test_jaccard_components_keep_large_ids_beside_null_ones(spark):
+    big = 2**60
+    rows = spark.createDataFrame([(None, "a b c"), (big + 1, "a b c"), (big + 2, "a b c"), (big + 3, "d e f")], DOCS).coalesce(1)
+    found = {r.doc_id: r.component_id for r in jaccard_components(rows, 3, 90).collect()}
+    assert found == {None: None, big + 1: big + 1, big + 2: big + 1, big + 3: big + 3}
+
+
 def test_jaccard_components_equal_brute_force(spark):
     pick, texts = random.Random(3), [None, "", "one", "one", "One two", " "]
     for _ in range(12):
