@@ -63,6 +63,27 @@ def test_jaccard_components_keep_large_ids_beside_null_ones(spark):
     assert found == {None: None, big + 1: big + 1, big + 2: big + 1, big + 3: big + 3}
 
 
+def test_repeated_passages_do_not_join_groups(spark, monkeypatch):
+    """Made-up documents of passages that others hold as well, each followed by words of its own."""
+    from observa.llm import jaccard
+
+    random = np.random.default_rng(8)
+    passages = [" ".join(f"p{k}w{i}" for i in range(30)) for k in range(20)]
+    texts = [" ".join([*(passages[k] for k in random.choice(20, 3, replace=False)), *(f"d{d}w{i}" for i in range(60))]) for d in range(150)]
+    texts.append(texts[0] + " more")
+    largest, in_blocks = [], jaccard.in_blocks
+
+    def watched(members, block_rows):
+        if "text" in members.columns:
+            largest.append(members.groupBy("group").count().agg({"count": "max"}).first()[0])
+        return in_blocks(members, block_rows)
+
+    monkeypatch.setattr(jaccard, "in_blocks", watched)
+    found = {r.doc_id: r.component_id for r in jaccard_components(spark.createDataFrame(list(enumerate(texts)), DOCS), 5, 80).collect()}
+    assert found == {**{d: d for d in range(150)}, 150: 0}
+    assert largest == [2]
+
+
 def test_jaccard_components_equal_brute_force(spark):
     pick, texts = random.Random(3), [None, "", "one", "one", "One two", " "]
     for _ in range(12):
