@@ -57,8 +57,9 @@ def test_repeated_line_counts_every_copy(spark):
     assert [(r.line_no, r.copias, r.identicas) for r in got] == [(7, 20_000, True)]
 
 
-def test_deduplication_combines_copies_before_the_shuffle(spark):
+def test_deduplication_sorts_only_after_the_shuffle(spark):
     plan = labor.labor_ledger(_skewed_movements(spark))._jdf.queryExecution().executedPlan().toString()
-    # The partial aggregate below the exchange collapses the copies of a hot line map-side.
-    below_exchange = plan.split("Exchange hashpartitioning(source_file", 1)[1]
-    assert "partial_first" in below_exchange
+    above_exchange, below_exchange = plan.split("Exchange hashpartitioning(source_file", 1)
+    # A sort below the exchange would hold a whole input split in one task.
+    assert "partial_first" in above_exchange and "Sort [" in above_exchange
+    assert "partial_first" not in below_exchange and "Sort" not in below_exchange and "Exchange" not in below_exchange
