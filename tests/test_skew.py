@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from observa.plans import labor
-from tests.movement_rows import COLUMNS, DEFAULTS, MOVEMENT_SCHEMA
+from tests.movement_rows import COLUMNS, DEFAULTS, MOVEMENT_SCHEMA, movement
 
 
 def _skewed_movements(spark, n=60_000, copies=20_000):
@@ -63,3 +63,13 @@ def test_deduplication_sorts_only_after_the_shuffle(spark):
     # A sort below the exchange would hold a whole input split in one task.
     assert "partial_first" in above_exchange and "Sort [" in above_exchange
     assert "partial_first" not in below_exchange and "Sort" not in below_exchange and "Exchange" not in below_exchange
+
+
+def _shuffles_of(rows, column: str) -> int:
+    """How many exchanges carry a column."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return sum(part.split("\n", 2)[1].count(f"{column}#") for part in plan.split(") Exchange")[1:] if part.startswith("\nInput"))
+
+
+def test_net_movements_shuffle_whole_lines_once(spark):
+    assert _shuffles_of(labor.net_movements(_skewed_movements(spark)), "salario") == 1
