@@ -73,3 +73,19 @@ def _shuffles_of(rows, column: str) -> int:
 
 def test_net_movements_shuffle_whole_lines_once(spark):
     assert _shuffles_of(labor.net_movements(_skewed_movements(spark)), "salario") == 1
+
+
+def test_exclusions_are_matched_without_shuffling_the_data_columns(spark):
+    assert _shuffles_of(labor.excluded_movement_matches(_skewed_movements(spark)), "salario") == 0
+
+
+def test_matching_tells_apart_nulls_in_different_columns(spark):
+    """Made-up lines with the same values in neighbouring columns, one of them null."""
+    rows = [
+        movement("a/CAGEDMOV202001.txt", 1, racacor=1, sexo=None),
+        movement("a/CAGEDMOV202001.txt", 2, racacor=None, sexo=1),
+        movement("a/CAGEDEXC202002.txt", 3, racacor=None, sexo=1),
+    ]
+    movements = spark.createDataFrame(rows, MOVEMENT_SCHEMA)
+    assert [r.originais for r in labor.excluded_movement_matches(movements).collect()] == [1]
+    assert [r.line_no for r in labor.net_movements(movements).collect()] == [1]
