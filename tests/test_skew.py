@@ -57,7 +57,8 @@ def test_repeated_line_counts_every_copy(spark):
     assert [(r.line_no, r.copias, r.identicas) for r in got] == [(7, 20_000, True)]
 
 
-def test_deduplication_sorts_only_after_the_shuffle(spark):
+def test_deduplication_combines_copies_before_the_shuffle(spark):
+    """The copies of a line meet in one task, and only there are lines sorted."""
     plan = labor.labor_ledger(_skewed_movements(spark))._jdf.queryExecution().executedPlan().toString()
     above_exchange, below_exchange = plan.split("Exchange hashpartitioning(source_file", 1)
     # A sort below the exchange would hold a whole input split in one task.
