@@ -132,6 +132,19 @@ def test_language_model_uses_word_order(spark):
     assert found[1].score > found[1].base_score + 10
 
 
+@pytest.mark.parametrize("rare_words", [False, True])
+def test_language_model_classes_words_beyond_the_most_frequent(spark, monkeypatch, rare_words):
+    """Of 1,200 words, half follow one word and half another. The least frequent ones are told apart as well."""
+    texts = [f"{before} {kind}{k}" for before, kind in (("the", "noun"), ("to", "verb")) for k in range(600) for _ in range(3 if k < 500 else 2)]
+    tried = [f"{before} {kind}{k}" for k in (510, 599) for kind in ("noun", "verb") for before in ("the", "to")]
+    if rare_words:  # those that occur twice are joined instead of looked up
+        monkeypatch.setattr("observa.llm.language_model.FREQUENT_SHARE", 2.5 / (3 * len(texts)))
+    docs = spark.createDataFrame([(i, text, i >= len(texts)) for i, text in enumerate(texts + tried)], "doc_id long, text string, held_out boolean")
+    found = {r.doc_id - len(texts): r.score for r in score_texts(docs).where("held_out").collect()}
+    for k in (0, 4):
+        assert found[k] > found[k + 1] + 1 and found[k + 3] > found[k + 2] + 1
+
+
 def test_personal_data_positions_and_learned_identifiers(spark):
     texts = [f"x call me +49 30 1234{k:04d} ok" for k in range(30)] + ["😀 a.b@c.org_d@e.fr 1.2.3.4 1.2.3.999", "x call me 77-1234-99 ok", None, "9" * 5000]
     docs = spark.createDataFrame(list(enumerate(texts)), DOCS).withColumn("email", F.lit("kept"))
