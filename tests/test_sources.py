@@ -55,6 +55,19 @@ def test_published_file_is_replaced_whole_or_not_at_all(spark, tmp_path):
     assert sorted(f for f in os.listdir(target.parent) if not f.endswith(".crc")) == ["saída.csv", "vazio.csv"]
 
 
+def test_one_file_is_written_without_shuffling_its_rows(spark, tmp_path):
+    """Many tasks store the rows as compressed columns, and only these are read by the task that writes the file."""
+    rows = spark.range(0, 2000, 1, 8).select("id", F.concat(F.lit("Rua "), F.col("id") % 9).alias("endereço"), F.lit("2024/01/01").alias(""))
+    spark.sparkContext.setJobGroup("one file", "one file")
+    write_delimited(rows, str(tmp_path / "um"), single_file=True)
+    spark.sparkContext.setJobGroup("", "")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getJobInfo(job).stageIds for job in tracker.getJobIdsForGroup("one file")]
+    assert sorted(tracker.getStageInfo(s).numTasks for (s,) in stages) == [1, 8]
+    (part,) = (tmp_path / "um").glob("part-*")
+    assert [p.name for p in tmp_path.iterdir()] == ["um"] and len(part.read_text().splitlines()) == 2001
+
+
 def test_snapshot_rerun_replaces_only_its_date(spark, tmp_path):
     out = str(tmp_path / "snap")
     write_snapshot(spark.createDataFrame([(1,)], "v int"), out, "20240101")
