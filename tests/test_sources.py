@@ -55,6 +55,24 @@ def test_published_file_is_replaced_whole_or_not_at_all(spark, tmp_path):
     assert sorted(f for f in os.listdir(target.parent) if not f.endswith(".crc")) == ["saída.csv", "vazio.csv"]
 
 
+def test_refreshed_files_are_counted_by_many_tasks(spark, tmp_path, monkeypatch):
+    from observa import jobs
+
+    rows = spark.range(0, 9000, 1, 1).select("id", F.lit("Rua 1\nCasa 2").alias("endereço"))
+    monkeypatch.setattr(jobs, "DASHBOARD_OUTPUTS", {"cadastur": lambda *_: rows})
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.sparkContext.setJobGroup("refresh", "refresh")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        assert [r.linhas for r in jobs.dashboard_refresh(spark, "", str(tmp_path)).collect()] == [9000]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        spark.sparkContext.setJobGroup("", "")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("refresh") for s in tracker.getJobInfo(job).stageIds]
+    assert max(s.numTasks for s in stages if s) > 15
+
+
 def test_one_file_is_written_without_shuffling_its_rows(spark, tmp_path):
     """Many tasks store the rows as compressed columns, and only these are read by the task that writes the file."""
     rows = spark.range(0, 2000, 1, 8).select("id", F.concat(F.lit("Rua "), F.col("id") % 9).alias("endereço"), F.lit("2024/01/01").alias(""))
