@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from observa.operators import relational
 from observa.plans import labor
 from tests.movement_rows import COLUMNS, DEFAULTS, MOVEMENT_SCHEMA, movement
 
@@ -66,6 +67,13 @@ def test_deduplication_combines_copies_before_the_shuffle(spark):
     assert "partial_first" not in below_exchange and "Sort" not in below_exchange and "Exchange" not in below_exchange
 
 
+def test_more_lines_are_dealt_to_more_tasks(spark, monkeypatch):
+    """A task's share of the lines to sort does not grow with the ledger."""
+    monkeypatch.setattr(relational.tasks_for, "__defaults__", (1000,))
+    movements = _skewed_movements(spark)
+    assert labor.labor_ledger(movements).rdd.getNumPartitions() >= movements.count() / 1000
+
+
 def _shuffles_of(rows, column: str) -> int:
     """How many exchanges carry a column."""
     plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
