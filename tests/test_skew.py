@@ -74,6 +74,15 @@ def test_more_lines_are_dealt_to_more_tasks(spark, monkeypatch):
     assert labor.labor_ledger(movements).rdd.getNumPartitions() >= movements.count() / 1000
 
 
+def test_rows_stored_by_month_are_dealt_evenly(spark, monkeypatch, tmp_path):
+    """Few files per month, none of them large, although one line number repeats and months differ in size."""
+    monkeypatch.setattr(relational.tasks_for, "__defaults__", (4000,))
+    ledger = labor.dealt_by_month(_skewed_movements(spark, copies=1))
+    ledger.write.partitionBy("competenciamov").parquet(str(tmp_path / "fact"))
+    files = spark.read.parquet(str(tmp_path / "fact")).groupBy(F.input_file_name()).count().collect()
+    assert len(files) <= 15 + 12 and max(r["count"] for r in files) < 2 * 4000
+
+
 def _shuffles_of(rows, column: str) -> int:
     """How many exchanges carry a column."""
     plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
