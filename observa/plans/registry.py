@@ -23,6 +23,7 @@ from observa.functions import (
     title_case,
 )
 from observa.operators.relational import bounded_broadcast
+from observa.session import ensure_checkpoint_dir
 
 REGISTRY_COLUMNS = (
     "source_file", "row_no", "nome_fantasia", "situacao_cadastral", "municipio", "endereco", "telefone",
@@ -251,15 +252,25 @@ def contact_memberships(providers: DataFrame) -> DataFrame:
 
 
 def provider_contact_components(providers: DataFrame) -> DataFrame:
-    """Registry rows grouped into businesses through shared phones or e-mails, transitively."""
+    """Registry rows grouped into businesses through shared phones or e-mails, transitively.
+
+    Rows are linked by number, as every round of linking would pass on and store their file names again.
+    """
     from observa.operators.graph import connected_components
 
-    comps = connected_components(contact_memberships(providers), "node", "key")
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("tamanho"))
-    return comps.join(sizes, "component").select(
+    ensure_checkpoint_dir(providers.sparkSession)
+    held = contact_memberships(providers).groupBy("node").agg(F.collect_list("key").alias("keys"))
+    # Stored once, as the numbers differ from run to run.
+    rows = held.select(F.monotonically_increasing_id().alias("id"), "node", "keys").checkpoint()
+    uses = rows.select("id", F.explode("keys").alias("contact"))
+    # A contact is named by the smallest row that holds it. Contacts with the same name share that row.
+    names = uses.groupBy("contact").agg(F.min("id").alias("key"))
+    comps = connected_components(uses.join(names, "contact"), "id", "key").join(rows.select("id", "node"), "id")
+    groups = comps.groupBy("component").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("tamanho"))
+    return comps.join(groups, "component").select(
         F.col("node.source_file").alias("source_file"),
         F.col("node.row_no").alias("row_no"),
-        F.col("component.source_file").alias("grupo_source_file"),
-        F.col("component.row_no").alias("grupo_row_no"),
+        F.col("first.source_file").alias("grupo_source_file"),
+        F.col("first.row_no").alias("grupo_row_no"),
         "tamanho",
     )

@@ -155,3 +155,17 @@ def test_fill_in_ranges_equals_the_plain_window(spark):
     plain = {tuple(r) for r in forward_fill(table, ["x", "y"], ["one"], ["n"]).collect()}
     for size in (1, 7, 1000):
         assert {tuple(r) for r in forward_fill_ranges(table, ["x", "y"], "n", size).collect()} == plain
+
+
+def test_businesses_are_linked_by_row_numbers(spark, monkeypatch):
+    """Made-up contacts: the rounds of linking pass on whole numbers, and the result names the first row."""
+    from observa.operators import graph
+    from observa.plans.registry import provider_contact_components
+
+    linked, plain = [], graph.connected_components
+    monkeypatch.setattr(graph, "connected_components", lambda rows, *names: linked.append(rows.dtypes) or plain(rows, *names))
+    rows = [("b.csv", 1, "62 3333-0001", "x@a.example"), ("a.csv", 9, None, "X@a.example "), ("a.csv", 2, "6233330001", None), ("c.csv", 1, "62 3333-0002", "")]
+    providers = spark.createDataFrame(rows, "source_file string, row_no long, telefone_comercial string, email_comercial string")
+    found = provider_contact_components(providers).collect()
+    assert sorted(map(tuple, found)) == [("a.csv", 2, "a.csv", 2, 3), ("a.csv", 9, "a.csv", 2, 3), ("b.csv", 1, "a.csv", 2, 3)]
+    assert {kind for _, kind in linked[0]} == {"bigint"}
