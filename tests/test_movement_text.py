@@ -25,6 +25,14 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
         scan_movement_text(spark, str(tmp_path), ("uf", "salario"))
 
 
+def test_lines_are_shuffled_only_to_drop_copies(spark, tmp_path):
+    """A made-up file: its lines get their numbers and columns where they are read."""
+    (tmp_path / "CAGEDMOV202001.txt").write_text("uf;salário\n52;1,00\n", encoding="utf-8")
+    rows = scan_movement_text(spark, str(tmp_path), ("uf", "salario"))
+    assert [tuple(r) for r in rows.collect()] == [("CAGEDMOV202001.txt", 1, 52, "1,00")]
+    assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_rerun_replaces_the_snapshot_of_its_date(spark, tmp_path):
     files, out = tmp_path / "files", str(tmp_path / "out")
     files.mkdir()
