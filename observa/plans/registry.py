@@ -265,7 +265,7 @@ def provider_contact_components(providers: DataFrame) -> DataFrame:
     uses = rows.select("id", F.explode("keys").alias("contact"))
     # A contact is named by the smallest row that holds it. Contacts with the same name share that row.
     names = uses.groupBy("contact").agg(F.min("id").alias("key"))
-    comps = connected_components(uses.join(names, "contact"), "id", "key").join(rows.select("id", "node"), "id")
+    comps = connected_components(uses.join(names, "contact").select("id", "key"), "id", "key").join(rows.select("id", "node"), "id")
     groups = comps.groupBy("component").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("tamanho"))
     return comps.join(groups, "component").select(
         F.col("node.source_file").alias("source_file"),
